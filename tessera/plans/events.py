@@ -213,8 +213,8 @@ j AS (
    AND t.ts <= c.ts + INTERVAL 5 MINUTE
 )
 SELECT event_id, user_id, offer_id, count(tid) AS touches,
-       arg_min(tid, (tts, tid)) AS first_touch_id, arg_min(origin, (tts, tid)) AS first_origin,
-       arg_max(tid, (tts, tid)) AS last_touch_id, arg_max(origin, (tts, tid)) AS last_origin
+       arg_min(tid, (tts, tid)) AS first_touch_id, arg_min_null(origin, (tts, tid)) AS first_origin,
+       arg_max(tid, (tts, tid)) AS last_touch_id, arg_max_null(origin, (tts, tid)) AS last_origin
 FROM j GROUP BY event_id, user_id, offer_id
 """
 
@@ -574,7 +574,7 @@ c AS (SELECT e.*, o.venue_id AS offer_venue FROM ev e LEFT JOIN offers o ON e.of
       WHERE e.name = 'consult_offer'),
 p AS (SELECT * FROM ev WHERE name = 'consult_venue' AND session_id IS NOT NULL),
 m AS (
-  SELECT c.event_id, arg_min(p.origin, (p.ts, p.event_id)) AS up
+  SELECT c.event_id, arg_min_null(p.origin, (p.ts, p.event_id)) AS up
   FROM c JOIN p ON p.session_id = c.session_id AND p.venue_id = c.offer_venue AND p.ts <= c.ts
   WHERE c.origin = 'venue'
   GROUP BY c.event_id
