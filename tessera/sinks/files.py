@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs publish tables: ``tessera.output.dir`` if set, else the warehouse."""
-    root = spark.conf.get("tessera.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Where jobs publish tables: ``spark.tessera.output.dir`` if set, else the warehouse."""
+    root = spark.conf.get("spark.tessera.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
