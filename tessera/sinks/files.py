@@ -71,7 +71,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, table_root: str, fmt: str = "parquet") -> str:
+def publish(spark: SparkSession, df: DataFrame, table_root: str, fmt: str = "parquet",
+            partition_by: list[str] | None = None) -> str:
     """Full refresh of a serving table that readers never see half-written.
 
     The rows go to a staging folder (its leading underscore hides it from
@@ -83,7 +84,7 @@ def publish(spark: SparkSession, df: DataFrame, table_root: str, fmt: str = "par
     """
     token = uuid.uuid4().hex[:12]
     staging = f"{table_root}/_staging-{token}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*(partition_by or [])).save(staging)
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{table_root}/v-{stamp}-{token}"
     rename(spark, staging, version)
