@@ -477,28 +477,25 @@ GROUP BY 1, 2
 
 # --- search_category_hits -------------------------------------------------
 
-MAX_DICTIONARY_TERMS = 100_000
+MAX_DICTIONARY_TERMS = 10_000
 
 
 def mark_dictionary_hits(searches: DataFrame, terms: DataFrame, text: str = "query_key") -> DataFrame:
     """Flag rows whose ``text`` contains any dictionary term; keep the least one.
 
-    The dictionary is folded into one array row and broadcast; its size is
-    asserted at run time so a runaway dictionary fails instead of flooding
-    every executor.
+    The dictionary (a taxonomy: tens of terms) is read once, its size checked
+    against ``MAX_DICTIONARY_TERMS`` before anything is collected, and it is
+    inlined as a literal array, so the test runs inside generated code on
+    every executor without a join.
     """
-    dictionary = terms.agg(F.array_sort(F.collect_set("term")).alias("_terms")).select(
-        F.when(F.size("_terms") <= MAX_DICTIONARY_TERMS, F.col("_terms"))
-        .otherwise(F.raise_error(F.lit("dictionary too large to broadcast")))
-        .alias("_terms")
-    )
-    hits = F.filter(F.col("_terms"), lambda term: F.col(text).contains(term))
-    return (
-        searches.crossJoin(F.broadcast(dictionary))
-        .withColumn("matched", F.coalesce(F.size(hits) > 0, F.lit(False)))
-        .withColumn("first_term", F.array_min(hits))
-        .drop("_terms")
-    )
+    size = terms.count()
+    if size > MAX_DICTIONARY_TERMS:
+        raise ValueError(f"dictionary of {size} terms is too large to inline")
+    words = sorted(r[0] for r in terms.collect())
+    dictionary = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
+    hits = F.filter(dictionary, lambda term: F.col(text).contains(term))
+    return searches.withColumn("matched", F.coalesce(F.size(hits) > 0, F.lit(False))).withColumn(
+        "first_term", F.array_min(hits))
 
 
 def search_category_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -819,9 +816,8 @@ def label_displays(events: DataFrame) -> DataFrame:
     )
     # Class sizes: three rows, broadcast back.
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n").alias("_total"))
-    weights = sizes.crossJoin(total).select(
-        "label", (F.col("_total") / (3 * F.col("_n"))).alias("weight")
+    weights = sizes.select(
+        "label", (F.sum("_n").over(Window.partitionBy()) / (3 * F.col("_n"))).alias("weight")
     )
     return labelled.join(F.broadcast(weights), "label").select(
         "event_id", "session_id", "offer_id", "position", "label", "weight", "ts", "platform", "user_id"
