@@ -57,3 +57,14 @@ def test_block_search_matches_bruteforce_with_ties(spark):
         cands = [c for c in vecs if c != q and groups[c] != groups[q]]
         best = sorted(cands, key=lambda c: (-sum(a * b for a, b in zip(vecs[q], vecs[c])), c))[:2]
         assert [got[(q, 1)], got[(q, 2)]] == best
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_metadata_relevance(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches(R.metadata_relevance(spark, folder), folder, R.METADATA_RELEVANCE_SQL)
+
+
+def test_shared_levels(spark):
+    df = spark.createDataFrame([("0102", "0103"), ("0102", "0102"), ("01", "0199"), ("0102", ""), ("0102", "01")], "a string, b string")
+    assert [r[0] for r in df.select(R.shared_levels(F.col("a"), F.col("b"))).collect()] == [1, 2, 1, 0, 1]
