@@ -131,3 +131,41 @@ def decode_public_id(text: str) -> Column:
         f"if(i < {chars}, (acc << 5) | {digit}, (acc << (5 - {pad})) | ({digit} >> {pad})))"
     )
     return F.expr(f"if({chars} > 0, {folded}, null)")
+
+
+def jaro_winkler_score(a: str | None, b: str | None, prefix_scale: float = 0.1) -> float | None:
+    """Jaro-Winkler similarity of two strings in [0, 1] (null if either is null)."""
+    if a is None or b is None:
+        return None
+    if a == b:
+        return 1.0
+    la, lb = len(a), len(b)
+    if la == 0 or lb == 0:
+        return 0.0
+    window = max(max(la, lb) // 2 - 1, 0)
+    used = [False] * lb
+    matched_a = []
+    for i, ch in enumerate(a):
+        for j in range(max(0, i - window), min(lb, i + window + 1)):
+            if not used[j] and b[j] == ch:
+                used[j] = True
+                matched_a.append(ch)
+                break
+    m = len(matched_a)
+    if m == 0:
+        return 0.0
+    matched_b = [b[j] for j in range(lb) if used[j]]
+    transpositions = sum(x != y for x, y in zip(matched_a, matched_b)) / 2
+    jaro = (m / la + m / lb + (m - transpositions) / m) / 3
+    prefix = 0
+    for x, y in zip(a[:4], b[:4]):
+        if x != y:
+            break
+        prefix += 1
+    return jaro + prefix * prefix_scale * (1 - jaro)
+
+
+@F.pandas_udf(T.DoubleType())
+def jaro_winkler(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Jaro-Winkler similarity of two string columns (Arrow-batched)."""
+    return pd.Series([jaro_winkler_score(x, y) for x, y in zip(a, b)], dtype="float64")

@@ -148,19 +148,32 @@ def top_k_ivf(queries: DataFrame, candidates: DataFrame, k: int, centroids: np.n
         return df.mapInPandas(nearest(n), schema)
 
     c = with_cells(candidates, 1).withColumn("cell", F.col("cells")[0]).drop("cells")
-    sizes = c.groupBy("cell").count()
-    # one row per cell (bounded by the number of centroids): sub-blocks per cell
+    q = with_cells(queries, probes).withColumn("cell", F.explode("cells")).drop("cells")
+    return top_k_within(q, c, k, exclude_self=exclude_self, block_rows=block_rows)
+
+
+def top_k_within(queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = True,
+                 block_rows: int = 4096) -> DataFrame:
+    """k best candidates per query among candidates of the same ``cell``.
+
+    A query row may appear under several cells (probing). Cells holding more
+    than ``block_rows`` candidates are cut into sub-blocks and the query
+    visits each, so one crowded cell never lands in one task; the per-cell
+    size table has one row per cell and is broadcast.
+    """
+    queries, candidates = _fresh(queries), _fresh(candidates)
+    sizes = candidates.groupBy("cell").count()
     subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("count") / block_rows)).cast("int").alias("subs"))
-    c = c.join(F.broadcast(subs), "cell").withColumn("sub", F.pmod(F.xxhash64("cid"), F.col("subs"))).drop("subs")
+    c = candidates.join(F.broadcast(subs), "cell").withColumn("sub", F.pmod(F.xxhash64("cid"), F.col("subs"))).drop("subs")
     q = (
-        with_cells(queries, probes).withColumn("cell", F.explode("cells")).drop("cells")
-        .join(F.broadcast(subs), "cell")
+        queries.join(F.broadcast(subs), "cell")
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1))).drop("subs")
     )
-    cols_q = ["cell", "sub", "qid", "unit"] + (["k"] if "k" in queries.columns else [])
+    cols_q = ["cell", "sub", "qid", "unit"] + [x for x in ("k", "grp") if x in queries.columns]
+    cols_c = ["cell", "sub", "cid", "unit"] + (["grp"] if "grp" in candidates.columns else [])
     pairs = (
         q.select(*cols_q).groupBy("cell", "sub")
-        .cogroup(c.select("cell", "sub", "cid", "unit").groupBy("cell", "sub"))
+        .cogroup(c.select(*cols_c).groupBy("cell", "sub"))
         .applyInPandas(_block_scorer(k, exclude_self), PAIR_SCHEMA)
     )
     return _keep_best(pairs, k)
