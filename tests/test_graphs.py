@@ -56,3 +56,28 @@ def test_components_on_a_long_chain_and_hub(spark):
     assert all(got[i] == 0 for i in range(201))
     assert all(got[1001 + i] == 1000 for i in range(50)) and got[1000] == 1000
     assert got[5001] == 5000
+
+
+def test_walks_follow_edges_and_are_repeatable(spark):
+    # made-up typed graph: two venues, each shared by three offers
+    rows = [("offer", str(o), "venue_id", v) for o, v in [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "b"), (6, "b")]]
+    rows += [(d, e, s, r) for s, r, d, e in rows]
+    e = spark.createDataFrame(rows, "src_type string, src string, dst_type string, dst string")
+    tok = e.select(F.concat_ws(":", "src_type", "src").alias("src"), F.concat_ws(":", "dst_type", "dst").alias("dst"))
+    starts = tok.filter(F.col("src").startswith("offer")).select(F.col("src").alias("node")).distinct()
+    a = {r.walk: r.path for r in G.random_walks(tok, starts, 2, 6).collect()}
+    b = {r.walk: r.path for r in G.random_walks(tok.repartition(3), starts, 2, 6).collect()}
+    assert a == b and len(a) == 12
+    pairs = {(r.src, r.dst) for r in tok.collect()}
+    for path in a.values():
+        assert len(path) == 7
+        assert all((x, y) in pairs for x, y in zip(path, path[1:]))
+
+
+@pytest.mark.parametrize("which", ["sf001"])
+def test_walk_embeddings_cover_graph_offers(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = G.graph_walk_embeddings(spark, folder).toPandas()
+    offers = {r.src for r in G.metadata_graph(spark, folder).filter("src_type = 'offer'").collect()}
+    assert set(got.offer_id.astype(str)) == offers
+    assert got.vector.map(len).eq(32).all()
