@@ -118,3 +118,68 @@ SELECT coalesce(s.offer_id, t.offer_id) AS offer_id,
   s.offer_id IS NOT NULL AND (t.offer_id IS NULL OR t.content_hash IS DISTINCT FROM s.h) AS updated
 FROM offer_vectors t FULL JOIN s ON t.offer_id = s.offer_id
 """
+
+
+# --- offer_embedding_refresh ---------------------------------------------------
+
+
+def hashing_encoder(dims: int = 32):
+    """A dependency-free text encoder: hashed word counts, L2-normalised.
+
+    Stands wherever a learned encoder is not deployed; any callable mapping a
+    pandas Series of texts to an (n, dims) float array can replace it.
+    """
+    import re
+    import zlib
+
+    import numpy as np
+
+    def encode(texts):
+        out = np.zeros((len(texts), dims), dtype="float32")
+        for i, text in enumerate(texts):
+            for word in re.findall(r"\w+", (text or "").lower()):
+                h = zlib.crc32(word.encode("utf-8"))
+                out[i, h % dims] += 1.0 if (h >> 16) & 1 else -1.0
+        norms = np.linalg.norm(out, axis=1, keepdims=True)
+        return out / np.where(norms > 0, norms, 1.0)
+
+    return encode
+
+
+def encode_texts(df: DataFrame, text: str, encoder, batch_rows: int = 256) -> DataFrame:
+    """Add ``vector`` = encoder(text) computed in Arrow batches on the executors."""
+    import pandas as pd
+    from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+
+    schema = StructType(df.schema.fields + [StructField("vector", ArrayType(FloatType()))])
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[start:start + batch_rows].copy()
+                vectors = encoder(part[text].tolist())
+                part["vector"] = pd.Series([list(map(float, v)) for v in vectors], index=part.index)
+                yield part
+
+    return df.mapInPandas(run, schema)
+
+
+def refresh_embeddings(stored: DataFrame, prompts: DataFrame, encoder, model_version: str) -> DataFrame:
+    """Re-encode only offers whose prompt hash changed or that are new, and
+    upsert them into the stored vectors (unchanged rows keep their vector)."""
+    source = prompts.select("offer_id", "prompt", F.md5("prompt").alias("content_hash"))
+    current = stored.select("offer_id", "content_hash")
+    changed = source.join(current, ["offer_id", "content_hash"], "left_anti")
+    fresh = encode_texts(changed, "prompt", encoder).select(
+        "offer_id", "content_hash", "vector", F.lit(model_version).alias("model_version"))
+    return upsert_by_hash(stored.select("offer_id", "content_hash", "vector", "model_version"), fresh, "offer_id")
+
+
+def offer_embedding_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from tessera.plans.catalogue import offer_prompts
+
+    stored = Tables(spark, folder).offer_vectors
+    merged = refresh_embeddings(stored, offer_prompts(spark, folder), hashing_encoder(32), "hashing-32")
+    root = new_run_folder(spark, "offer_vectors_refresh")
+    publish(spark, merged, root)
+    return spark.read.parquet(current_version(spark, root))

@@ -56,3 +56,29 @@ def test_upsert_keeps_unchanged_rows(spark):
     source = spark.createDataFrame([(1, "h1", None), (2, "x", None), (4, "h4", None)], "id bigint, content_hash string, v string")
     got = {r.id: (r.content_hash, r.v, r.updated) for r in C.upsert_by_hash(target, source, "id").collect()}
     assert got == {1: ("h1", "old", False), 2: ("x", None, True), 3: ("h3", "old", False), 4: ("h4", None, True)}
+
+
+def test_embedding_refresh_encodes_only_changed(spark, sf001):
+    import numpy as np
+    from tessera.plans.catalogue import offer_prompts
+
+    calls = []
+
+    def encoder(texts):
+        calls.append(len(texts))
+        return np.ones((len(texts), 4), dtype="float32")
+
+    prompts = offer_prompts(spark, sf001).limit(5).cache()
+    first = C.refresh_embeddings(
+        spark.createDataFrame([], "offer_id bigint, content_hash string, vector array<float>, model_version string"),
+        prompts, encoder, "v1").cache()
+    assert first.count() == 5 and first.filter("updated").count() == 5
+    again = C.refresh_embeddings(first.drop("updated"), prompts, encoder, "v2")
+    assert again.filter("updated").count() == 0 and again.count() == 5
+    assert {r.model_version for r in again.collect()} == {"v1"}
+
+
+def test_offer_embedding_refresh_runs(spark, odd):
+    out = C.offer_embedding_refresh(spark, odd).toPandas()
+    assert out.offer_id.is_unique
+    assert out[out.updated].vector.map(len).eq(32).all()
