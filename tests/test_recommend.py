@@ -68,3 +68,53 @@ def test_metadata_relevance(spark, request, which):
 def test_shared_levels(spark):
     df = spark.createDataFrame([("0102", "0103"), ("0102", "0102"), ("01", "0199"), ("0102", ""), ("0102", "01")], "a string, b string")
     assert [r[0] for r in df.select(R.shared_levels(F.col("a"), F.col("b"))).collect()] == [1, 2, 1, 0, 1]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fuse_rankings(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches(R.fuse_rankings(spark, folder), folder, R.FUSE_RANKINGS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("max_heavy,min_degree", [(4, 1), (40, 20), (512, 256)])
+def test_co_booked_with_heavy_split(spark, request, which, max_heavy, min_degree):
+    folder = request.getfixturevalue(which)
+    got = R.co_booked_offers(Tables(spark, folder), max_heavy=max_heavy, min_heavy_degree=min_degree)
+    assert_matches(got, folder, R.CO_BOOKED_OFFERS_SQL)
+
+
+def test_fusion_with_forced_heavy_users_matches_oracle(spark, sf001):
+    got = R.fused_rankings(Tables(spark, sf001), max_heavy=8, min_heavy_degree=5)
+    assert_matches(got, sf001, R.FUSE_RANKINGS_SQL)
+
+
+def test_cooccurrence_bruteforce_with_hot_user(spark):
+    from tessera.operators.cooccurrence import top_k_cooccurring
+    import collections
+    import random
+    rng = random.Random(3)
+    # made-up holdings: user 0 holds most items (the hot account), user 1 a
+    # large share, the rest a few each; repeated rows included
+    rows = [(0, i) for i in range(60)] + [(1, i) for i in range(0, 60, 2)] + [(1, 5), (1, 5)]
+    for u in range(2, 40):
+        rows += [(u, rng.randrange(70)) for _ in range(rng.randrange(1, 6))]
+    df = spark.createDataFrame(rows, "user bigint, item bigint")
+    held = collections.defaultdict(set)
+    for u, i in rows:
+        held[u].add(i)
+    counts = collections.Counter()
+    for items in held.values():
+        for a in items:
+            for b in items:
+                if a != b:
+                    counts[(a, b)] += 1
+    for max_heavy, min_degree in [(1, 10), (2, 10), (5, 0), (0, 0)]:
+        got = top_k_cooccurring(df, 3, max_heavy=max_heavy, min_heavy_degree=min_degree, block_rows=7)
+        got = {(r.item, r.rank): (r.other, r.users) for r in got.collect()}
+        want = {}
+        for a in {a for a, _ in counts}:
+            best = sorted(((b, c) for (x, b), c in counts.items() if x == a), key=lambda p: (-p[1], p[0]))[:3]
+            for r, p in enumerate(best, 1):
+                want[(a, r)] = p
+        assert got == want, (max_heavy, min_degree)
