@@ -169,3 +169,54 @@ def jaro_winkler_score(a: str | None, b: str | None, prefix_scale: float = 0.1)
 def jaro_winkler(a: pd.Series, b: pd.Series) -> pd.Series:
     """Jaro-Winkler similarity of two string columns (Arrow-batched)."""
     return pd.Series([jaro_winkler_score(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
+def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence, bit-parallel over the shorter string.
+
+    Each character of the longer string updates one integer whose bits stand
+    for positions of the shorter string, so whole texts cost
+    len(a) × len(b) / 64 machine steps instead of a Python-level table.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    if not b:
+        return 0
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(b):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    full = (1 << len(b)) - 1
+    v = full
+    for ch in a:
+        u = v & masks.get(ch, 0)
+        v = ((v + u) | (v - u)) & full
+    return len(b) - v.bit_count()
+
+
+def indel_ratio(a: str | None, b: str | None) -> float | None:
+    """Similarity 0-100 from the insert/delete distance: 200 × LCS / (|a| + |b|)."""
+    if a is None or b is None:
+        return None
+    total = len(a) + len(b)
+    if total == 0:
+        return 100.0
+    return 200.0 * lcs_length(a, b) / total
+
+
+def partial_ratio(a: str | None, b: str | None) -> float | None:
+    """Best ``indel_ratio`` of the shorter string against any same-length
+    window of the longer one, windows cut by either end included."""
+    if a is None or b is None:
+        return None
+    short, long_ = (a, b) if len(a) <= len(b) else (b, a)
+    m, n = len(short), len(long_)
+    if m == 0:
+        return 0.0
+    windows = [long_[i:i + m] for i in range(n - m + 1)]
+    windows += [long_[:k] for k in range(1, m)] + [long_[n - k:] for k in range(1, m)]
+    best = 0.0
+    for window in windows:
+        best = max(best, indel_ratio(short, window))
+        if best >= 100.0:
+            break
+    return best
