@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.neighbours import top_k_exact
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 
 def heavy_users(holdings: DataFrame, max_heavy: int, min_heavy_degree: int) -> list:
@@ -52,12 +52,11 @@ def top_k_cooccurring(holdings: DataFrame, k: int = 10, max_heavy: int = 512,
 
     ``holdings``: (user, item) rows, duplicates allowed. Returns (item, other,
     users, rank) with rank 1..k ordered by users descending, then other. The
-    distinct holdings are read four times, so they are checkpointed once to
-    the shared folder named by ``spark.checkpoint.dir``.
+    distinct holdings are read four times, so they are computed once (see
+    ``tessera.session.materialize``).
     """
     spark = holdings.sparkSession
-    checkpoint_dir(spark)
-    pairs_in = holdings.select("user", "item").distinct().checkpoint()
+    pairs_in = materialize(holdings.select("user", "item").distinct())
     heavy = heavy_users(pairs_in, max_heavy, min_heavy_degree)
     index = spark.createDataFrame([(u, i) for i, u in enumerate(heavy)], "user bigint, hidx int")
     tagged = pairs_in.join(F.broadcast(index), "user", "left")

@@ -43,3 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Compute ``df`` once for several readers: a reliable checkpoint when
+    ``spark.checkpoint.dir`` names a shared folder, else a persisted copy
+    that a lost executor recomputes from lineage."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(spark)
+        return df.checkpoint()
+    return df.persist()
