@@ -81,3 +81,18 @@ def test_walk_embeddings_cover_graph_offers(spark, request, which):
     offers = {r.src for r in G.metadata_graph(spark, folder).filter("src_type = 'offer'").collect()}
     assert set(got.offer_id.astype(str)) == offers
     assert got.vector.map(len).eq(32).all()
+
+
+def test_neighbour_index_is_dense_per_node_with_small_buckets(spark):
+    from tessera.plans.graphs import neighbour_index
+    # made-up graph: node "hub" has 50 neighbours, the others a few
+    rows = [("hub", f"n{i}") for i in range(50)] + [("a", "x"), ("a", "y"), ("b", "z")]
+    adj = spark.createDataFrame(rows, "node string, next string")
+    degree = adj.groupBy("node").count().withColumnRenamed("count", "deg")
+    got = neighbour_index(adj, degree, bucket_rows=7).collect()
+    by_node = {}
+    for r in got:
+        by_node.setdefault(r.node, []).append(r.idx)
+    assert {n: sorted(v) for n, v in by_node.items()} == {
+        "hub": list(range(50)), "a": [0, 1], "b": [0]}
+    assert len({(r.node, r.next) for r in got}) == len(rows)
