@@ -60,13 +60,15 @@ def event_name(name) -> F.Column:
 
 
 def event_offers(offers: DataFrame) -> DataFrame:
-    """Event offers with their name key and long-description key."""
+    """Event offers with their name key, long description and its digest."""
     desc = name_key("description")
-    return offers.filter(F.col("subcategory").isin(EVENT_SUBCATEGORIES)).select(
+    items = offers.filter(F.col("subcategory").isin(EVENT_SUBCATEGORIES)).select(
         "offer_id", "venue_id", "subcategory", "is_active",
         event_name("name").alias("ename"),
         F.when(F.length(desc) >= DESCRIPTION_MIN_LENGTH, desc).alias("edesc"),
     )
+    # long texts are grouped by their digest, not shuffled whole as keys
+    return items.withColumn("dkey", F.sha2("edesc", 256))
 
 
 def chain_to_least(items: DataFrame, key: str) -> DataFrame:
@@ -98,7 +100,7 @@ def event_candidates(items: DataFrame, units: DataFrame, k: int = 10) -> DataFra
     pairs = (
         near.select(F.col("qid").alias("a"), F.col("cid").alias("b"))
         .unionByName(chain_to_least(items, "ename"))
-        .unionByName(chain_to_least(items, "edesc"))
+        .unionByName(chain_to_least(items, "dkey"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     va = items.select(F.col("offer_id").alias("a"), F.col("venue_id").alias("va"))
