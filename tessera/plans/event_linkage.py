@@ -3,7 +3,8 @@ same event, and keep the groups stable from one run to the next.
 
 Candidate pairs never come from a whole subcategory. Each event offer meets:
 
-* the least offer of another venue sharing its normalized event name,
+* the least offer of another venue sharing its normalized event name, and
+  the same for the name without a trailing volume marker ("tome 2", "t2"),
 * the least offer of another venue sharing its normalized long description,
 * its k nearest offers by content vector within the subcategory (searched in
   bounded sub-blocks).
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import indel_ratio, name_key, partial_ratio
+from tessera.functions.text import indel_ratio, name_key, partial_ratio, title_work
 from tessera.operators.neighbours import top_k_within, unit_vectors
 from tessera.plans.graphs import match_groups
 from tessera.sources.tables import Tables
@@ -67,8 +68,10 @@ def event_offers(offers: DataFrame) -> DataFrame:
         event_name("name").alias("ename"),
         F.when(F.length(desc) >= DESCRIPTION_MIN_LENGTH, desc).alias("edesc"),
     )
-    # long texts are grouped by their digest, not shuffled whole as keys
-    return items.withColumn("dkey", F.sha2("edesc", 256))
+    # long texts are grouped by their digest, not shuffled whole as keys;
+    # the work key drops a trailing volume marker so numbered parts meet
+    return items.withColumn("dkey", F.sha2("edesc", 256)).withColumn(
+        "wkey", F.nullif(title_work("ename"), F.lit("")))
 
 
 def chain_to_least(items: DataFrame, key: str) -> DataFrame:
@@ -100,6 +103,7 @@ def event_candidates(items: DataFrame, units: DataFrame, k: int = 10) -> DataFra
     pairs = (
         near.select(F.col("qid").alias("a"), F.col("cid").alias("b"))
         .unionByName(chain_to_least(items, "ename"))
+        .unionByName(chain_to_least(items, "wkey"))
         .unionByName(chain_to_least(items, "dkey"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
