@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst); the component
-    is the least node of the component under the column's ordering."""
+    is the least node of the component under the column's ordering. Rounds go
+    on until no label changes."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         step = labels.join(offered, "node", "left").select(
@@ -38,5 +39,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
