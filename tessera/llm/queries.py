@@ -6,11 +6,16 @@ Each function takes ``(spark, folder)``, where ``folder`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.decontaminate import benchmark_passages
 from tessera.llm.jaccard import similar_documents
 from tessera.llm.language import fit_languages, identify_languages
+from tessera.llm.lines import repeated_lines
+from tessera.llm.pieces import encode_pieces
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -50,3 +55,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = fit_languages(docs.filter(_fold(4) != 2))
     return identify_languages(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item: (doc_id, item_id, windows, changed)."""
+    return benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of documents that nearly repeat an earlier one: (doc_id, repeated, compared)."""
+    return repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids: (doc_id, pieces, n_pieces, restored).
+    ``tokenizers`` is the folder of the model file, by default that of TOKENIZER_DIR."""
+    return encode_pieces(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
