@@ -6,7 +6,8 @@ whose ends emit a piece at its weight) and byte fallback (any character to its
 UTF-8 bytes, at a weight above all pieces). Composing them with a text gives a
 graph over its characters. The encoding is the path with the least total weight,
 found left to right in the tropical semiring (min, +). No piece crosses from a
-word to the visible space after it, so words are solved one by one and remembered.
+word to the visible space after it, nor holds a character that only stands alone,
+so the parts between are solved one by one and remembered.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from tessera.llm.store import slices
 from tessera.llm.words import WordMemo
 
 SPACE = "▁"
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceTransducer:
@@ -40,11 +40,18 @@ class PieceTransducer:
         self.silent = {i for i in range(len(self.pieces)) if model.is_control(i)}
         normal = [i for i in range(len(self.pieces)) if not (i in self.is_byte or i in self.silent or i == self.unknown)]
         self.arcs = {self.pieces[i]: (self.weight(-model.get_score(i)), i) for i in normal}
-        self.longest = max(map(len, self.arcs), default=1)
         self.fallback = 2 * max((w for w, _ in self.arcs.values()), default=1.0)
+        joined = set().union(*(p for p in self.arcs if len(p) > 1)) - {SPACE}
+        letters = f"[{re.escape(''.join(sorted(joined)))}]" if joined else "(?!)"
+        self.parts = re.compile(f"{SPACE}*{letters}+|{SPACE}+|.", re.S)
+        for piece in list(self.arcs):  # inner nodes of the trie: a longer piece may follow
+            for end in range(1, len(piece)):
+                self.arcs.setdefault(piece[:end], (math.inf, -1))
+        self.spelled = [bytes([self.is_byte[i]]) if i in self.is_byte else b"" if i in self.silent else p.encode()
+                        for i, p in enumerate(self.pieces)]
         self.prefix = SPACE if self.normalizer.normalize("a").startswith(SPACE) else ""
         self.letters: dict[str, str] = {}
-        self.memo = WordMemo(lambda words: map(self.shortest_path, words), most=150_000)
+        self.memo = WordMemo(lambda words: map(self.shortest_path, words), most=400_000)
 
     @staticmethod
     def weight(rank: float) -> float:
@@ -64,18 +71,22 @@ class PieceTransducer:
 
     def normalize(self, text: str) -> str:
         """``text`` with each character sent through the normaliser."""
-        table = {ord(c): out for c in set(text) if (out := self._letter(c)) != c}
-        return self.prefix + text.translate(table) if text else ""
+        changed = {c: out for c in set(text) if (out := self._letter(c)) != c}
+        if changed.keys() == {" "}:
+            return self.prefix + text.replace(" ", SPACE)
+        return self.prefix + text.translate(str.maketrans(changed)) if text else ""
 
     def shortest_path(self, word: str) -> list[int]:
         """Ids of the cheapest way to spell ``word``; the earliest cut wins ties."""
         n = len(word)
-        cost, back = [0.0] + [math.inf] * n, [(0, -1)] * (n + 1)
+        cost, back, arcs = [0.0] + [math.inf] * n, [(0, -1)] * (n + 1), self.arcs
         for start in range(n):
             here = cost[start]
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                arc = self.arcs.get(word[start:end])
-                if arc and here + arc[0] < cost[end]:
+            for end in range(start + 1, n + 1):
+                arc = arcs.get(word[start:end])
+                if arc is None:
+                    break
+                if here + arc[0] < cost[end]:
                     cost[end], back[end] = here + arc[0], (start, arc[1])
             if here + self.fallback < cost[start + 1]:
                 cost[start + 1], back[start + 1] = here + self.fallback, (start, -1)
@@ -93,14 +104,13 @@ class PieceTransducer:
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Piece ids of each text; null and empty texts have none."""
-        words = [SEGMENT.findall(self.normalize(t or "")) for t in texts]
+        words = [self.parts.findall(self.normalize(t or "")) for t in texts]
         self.memo.meet(words)
         return [[i for w in own for i in self.memo[w]] for own in words]
 
     def decode(self, ids: list[int]) -> str:
         """The normalised text that ``ids`` spell."""
-        out = b"".join(bytes([self.is_byte[i]]) if i in self.is_byte else self.pieces[i].encode()
-                       for i in ids if i not in self.silent).decode("utf-8", "replace")
+        out = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
         return out.removeprefix(self.prefix).replace(SPACE, " ")
 
 

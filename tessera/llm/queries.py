@@ -16,7 +16,11 @@ from tessera.llm.jaccard import similar_documents
 from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.lines import repeated_lines
 from tessera.llm.pieces import encode_pieces
+from tessera.llm.store import shared_folder
+from tessera.llm.tokenfile import read_token_files, write_token_files
+from tessera.llm.topk import top_inner_products
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
+from tessera.llm.warc import read_records, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +75,27 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     """Every document as SentencePiece ids: (doc_id, pieces, n_pieces, restored).
     ``tokenizers`` is the folder of the model file, by default that of TOKENIZER_DIR."""
     return encode_pieces(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the greatest inner product for every 50th one:
+    (query_id, rank, vec_id, score)."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages as read back from the WARC archives they were written to: (page_id,
+    payload_bytes, payload_digest, record_type, refers_to)."""
+    archives = shared_folder(spark)
+    write_archives(_table(spark, folder, "pages"), archives)
+    return read_records(spark, archives)
+
+
+def document_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of documents as read back from their binary files: (doc_id, start,
+    n_tokens, ids_crc32). ``tokenizers`` is the folder of the tokenizer file, by
+    default that of TOKENIZER_DIR."""
+    files = shared_folder(spark)
+    write_token_files(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", files)
+    return read_token_files(spark, files).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
