@@ -202,3 +202,11 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4,
         "digest", F.coalesce("component", "first").alias("class"))
     return rows.join(classes, "digest", "left").select(
         F.col("node").alias(id_col), "n_shingles", F.coalesce("class", "node").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the least id of each group of similar documents; same
+    columns. Rows without an id stay."""
+    groups = similar_documents(docs, percent, width, id_col, text_col)
+    copies = keep(groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct())
+    return docs.join(small(copies), docs[id_col] == F.col("_copy"), "left_anti")

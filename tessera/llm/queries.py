@@ -71,10 +71,15 @@ def documents_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_lines(_table(spark, folder, "documents"))
 
 
-def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document as SentencePiece ids: (doc_id, pieces, n_pieces, restored).
+def with_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``docs`` as SentencePiece ids: (doc_id, pieces, n_pieces, restored).
     ``tokenizers`` is the folder of the model file, by default that of TOKENIZER_DIR."""
-    return encode_pieces(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return encode_pieces(docs, f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids: (doc_id, pieces, n_pieces, restored)."""
+    return with_pieces(_table(spark, folder, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,6 +116,10 @@ class ToxicityModel:
     def chance(self, hit: tuple[str, int, bool]) -> float:
         return self.chances.get(hit, BELIEF[hit[1:]])
 
+    def score(self, hits: set[tuple[str, int, bool]]) -> float:
+        """The chance of the strongest hit, a little less if there are few."""
+        return max([self.without, *(self.chance(h) * (1 - 0.02 / len(hits)) for h in hits)])
+
 
 class TermFinder:
     """Hits of a lexicon in texts."""
@@ -221,9 +225,21 @@ def fit_toxicity(labelled: DataFrame, most: int = LABELLED_ROWS) -> ToxicityMode
     return model
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.7, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores ``least`` or more; same columns."""
+
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = TermFinder(model.terms)
+        for batch in batches:
+            parts = [finder.hits(part["text"].tolist()) for part in slices(batch.to_frame("text"), "text")]
+            yield pd.Series([model.score(hits) < least for part in parts for hits in part], dtype=bool)
+
+    return docs.filter(clean(F.col(text_col)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, terms) for every row of ``docs``: the chance of its strongest
-    hit, a little less for a single one. Null and empty texts score as texts
+    """(id, score, terms) for every row of ``docs``. Null and empty texts score as texts
     without a hit. Other columns are not read."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -232,10 +248,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for frame in frames:
             for part in slices(frame, "text"):
                 hits = list(finder.hits(part["text"].tolist()))
-                best = [max(map(model.chance, h), default=None) for h in hits]
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(),
-                    "score": [model.without if b is None else max(model.without, b * (1 - 0.02 / len(h))) for b, h in zip(best, hits)],
+                    "score": [model.score(h) for h in hits],
                     "terms": [sorted({t.rstrip("$") for t, _, _ in h}) for h in hits]})
 
     id_type = texts.schema["id"].dataType.simpleString()
