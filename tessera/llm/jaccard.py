@@ -140,8 +140,8 @@ def _links(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     cells = max(1, tasks.count() // CELL_ROWS)
     placed = placed.select("node", "asks", F.when(F.col("parts") > 1, F.xxhash64("leader", "part")).otherwise(
         F.pmod(F.xxhash64("leader"), F.lit(cells))).alias("cell"))
-    placed = placed.groupBy("cell", "node").agg(F.max("asks").alias("asks"))
-    return placed.join(sets, "node").groupBy("cell").applyInPandas(
+    placed = keep(placed.groupBy("cell", "node").agg(F.max("asks").alias("asks")))
+    return sets.join(small(placed), "node").groupBy("cell").applyInPandas(
         lambda rows: _search_cell(rows, percent), "src long, dst long")
 
 
