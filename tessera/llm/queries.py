@@ -16,7 +16,7 @@ from tessera.llm.jaccard import similar_documents
 from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.lines import repeated_lines
 from tessera.llm.pieces import encode_pieces
-from tessera.llm.store import shared_folder
+from tessera.llm.store import shared_folder, small
 from tessera.llm.tokenfile import read_token_files, write_token_files
 from tessera.llm.topk import top_inner_products
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
@@ -41,7 +41,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, label) of the labelled documents outside the held-out fold."""
     known = labels.filter(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label")).dropna()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return docs.select("doc_id", "text").join(small(known), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
