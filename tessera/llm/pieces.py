@@ -12,10 +12,12 @@ so the parts between are solved one by one and remembered.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ class PieceTransducer:
                         for i, p in enumerate(self.pieces)]
         self.prefix = SPACE if self.normalizer.normalize("a").startswith(SPACE) else ""
         self.letters: dict[str, str] = {}
-        self.memo = WordMemo(lambda words: map(self.shortest_path, words), most=400_000)
+        self.memo = WordMemo(lambda words: (np.array(self.shortest_path(w), np.int32).tobytes() for w in words), most=400_000)
 
     @staticmethod
     def weight(rank: float) -> float:
@@ -102,11 +104,11 @@ class PieceTransducer:
             at = start
         return path[::-1]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
         words = [self.parts.findall(self.normalize(t or "")) for t in texts]
         self.memo.meet(words)
-        return [[i for w in own for i in self.memo[w]] for own in words]
+        return [np.frombuffer(b"".join(map(self.memo.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids: list[int]) -> str:
         """The normalised text that ``ids`` spell."""
@@ -114,6 +116,12 @@ class PieceTransducer:
         return out.removeprefix(self.prefix).replace(SPACE, " ")
 
 
+@functools.lru_cache(1)
+def piece_transducer(model_file: str) -> PieceTransducer:
+    """One compiled model for all tasks of a Python worker."""
+    return PieceTransducer(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, pieces, n_pieces, restored) for every row of ``docs``.
 
@@ -124,14 +132,14 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = PieceTransducer(model_file)
+        coder = piece_transducer(model_file)
         for frame in frames:
             for part in slices(frame, "text"):
                 own = part["text"].tolist()
                 ids = coder.encode(own)
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "pieces": ids, "n_pieces": [len(i) for i in ids],
-                    "restored": [coder.decode(i) == coder.normalize(t or "").removeprefix(coder.prefix).replace(SPACE, " ")
+                    "restored": [coder.decode(i.tolist()) == coder.normalize(t or "").removeprefix(coder.prefix).replace(SPACE, " ")
                                  for i, t in zip(ids, own)]})
 
     id_type = texts.schema["id"].dataType.simpleString()

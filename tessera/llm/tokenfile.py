@@ -16,7 +16,9 @@ frames, which works on every file system that Spark can write to.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 
@@ -30,6 +32,8 @@ from tokenizers import Tokenizer
 from tessera.llm.store import slices
 from tessera.llm.words import WordMemo
 
+#: A full stop or comma at the end of a word, which a tokenizer takes on its own.
+POINT = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|$)")
 MARK = b"TOKIDS01"
 TRAILER, TRAILER_BYTES = "<qqq8s8s", 40
 ENTRY = np.dtype([("id", "<i8"), ("offset", "<i8"), ("before", "<i8")])
@@ -40,18 +44,33 @@ DICTIONARY_TEXTS = 1000
 
 
 class WordTokenizer:
-    """Ids of texts from a tokenizer that drops white space between words, so
-    that each distinct word is encoded once."""
+    """Serialised ids of texts, from a tokenizer that drops white space between
+    words, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.end_id = end_id
-        self.memo = WordMemo(lambda words: [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.end = _serial([end_id])
+        self.memo = WordMemo(self._ids, most=400_000)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        for a in range(0, len(words), 5000):
+            for found in self.tokenizer.encode_batch_fast(words[a:a + 5000], add_special_tokens=False):
+                yield _serial(found.ids)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        words = [POINT.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
         self.memo.meet(words)
-        return [np.array([i for w in own for i in self.memo[w]] + [self.end_id], dtype="<u4") for own in words]
+        return [b"".join(map(self.memo.__getitem__, own)) + self.end for own in words]
+
+
+@functools.lru_cache(1)
+def word_tokenizer(tokenizer_file: str, end_id: int) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(tokenizer_file, end_id)
+
+
+def _serial(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _frame_compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -83,21 +102,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("id"), F.col(text_col).alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     sample = texts.select("text").dropna().orderBy(F.xxhash64("text")).limit(DICTIONARY_TEXTS).toPandas()
-    coder = WordTokenizer(tokenizer_file, end_id)
-    dictionary = _train([ids.tobytes() for part in slices(sample, "text") for ids in coder.encode(part["text"].tolist())])
+    coder = word_tokenizer(tokenizer_file, end_id)
+    dictionary = _train([ids for part in slices(sample, "text") for ids in coder.encode(part["text"].tolist())])
     digest = hashlib.blake2b(dictionary, digest_size=8).digest()
     _store(spark.createDataFrame([(bytearray(dictionary),)], "line binary").coalesce(1), f"{folder}/dictionary")
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, compressor = WordTokenizer(tokenizer_file, end_id), _frame_compressor(dictionary)
+        own, compressor = word_tokenizer(tokenizer_file, end_id), _frame_compressor(dictionary)
         index, offset, before = [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
                 lines = []
                 for key, ids in zip(part["id"], own.encode(part["text"].tolist())):
-                    lines.append(compressor.compress(ids.tobytes()))
+                    lines.append(compressor.compress(ids))
                     index.append((key, offset, before))
-                    offset, before = offset + len(lines[-1]) + 1, before + len(ids)
+                    offset, before = offset + len(lines[-1]) + 1, before + len(ids) // 4
                 yield pd.DataFrame({"line": lines})
         if index:
             entries = zstandard.compress(np.array(index, dtype=ENTRY).tobytes())
