@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -44,13 +45,14 @@ DICTIONARY_TEXTS = 1000
 
 
 class WordTokenizer:
-    """Serialised ids of texts, from a tokenizer that drops white space between
-    words, so that each distinct word is encoded once."""
+    """Serialised ids of texts, from a tokenizer that drops case and the white space
+    between words, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = _serial([end_id])
-        self.memo = WordMemo(self._ids, most=400_000)
+        self.memo = WordMemo(self._ids, most=300_000)
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
         for a in range(0, len(words), 5000):
@@ -58,7 +60,8 @@ class WordTokenizer:
                 yield _serial(found.ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [POINT.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
+        lower = (t.lower() if t.isascii() and "<|" not in t else t for t in (t or "" for t in texts))  # as the tokenizer does
+        words = [POINT.sub(r" \1", t).replace("\n", " ").split(" ") for t in lower]
         self.memo.meet(words)
         return [b"".join(map(self.memo.__getitem__, own)) + self.end for own in words]
 
@@ -96,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     Null texts count as empty. Rows without an id are stored under the least
     64-bit integer. Every executor needs ``tokenizer_file``, whose tokenizer must
-    drop white space.
+    drop case and white space.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("id"), F.col(text_col).alias("text"))

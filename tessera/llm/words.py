@@ -8,18 +8,26 @@ from typing import Any
 
 class WordMemo(dict):
     """What ``describe`` (a list of distinct words to one value each) says about
-    the words met so far. It starts anew beyond ``most`` words, which bounds its
-    memory and changes no value."""
+    the words met of late.
+
+    It holds ``most`` words at most, or those of one call if they are more. The
+    older half goes first, which changes no value.
+    """
 
     def __init__(self, describe: Callable[[list[str]], Iterable[Any]], most: int = 200_000):
         super().__init__()
         self.describe, self.most = describe, most
+        self.older: dict[str, Any] = {}
 
     def meet(self, texts: list[list[str]]) -> None:
         """Make sure that every word of ``texts`` has its value."""
         words = set().union(*texts)
-        new = list(words - self.keys())
-        if len(self) + len(new) > self.most:
+        missing = words - self.keys()
+        if len(self) + len(missing) > self.most // 2:
+            self.older = dict(self)
             self.clear()
-            new = list(words)
+            missing = words
+        known = missing & self.older.keys()
+        self.update((w, self.older[w]) for w in known)
+        new = list(missing - known)
         self.update(zip(new, self.describe(new)))
