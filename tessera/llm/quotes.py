@@ -89,14 +89,15 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     places = known.select("id").distinct().join(links, "id", "left").select("id", F.col("best.source").alias("parent"))
     places = keep(places)
 
-    # Each round a message looks twice as far up its conversation.
-    above = keep(places.select("id", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")))
-    while True:
-        upper = above.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = keep(above.join(upper, "top").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        above = further.drop("more")
-        if further.filter("more > 0").isEmpty():
-            break
+    # Each round, a message that has not found its conversation's start yet looks twice as far up.
+    start = F.col("parent").isNull()
+    above = places.select("id", F.coalesce("parent", "id").alias("top"), F.when(start, 0).otherwise(1).alias("depth"), start.alias("found"))
+    settled, moving = above.filter("found"), above.filter("not found")
+    while not moving.isEmpty():
+        upper = settled.union(moving).select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("found").alias("ends"))
+        further = keep(moving.join(upper, "top").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("found")))
+        settled, moving = settled.union(further.filter("found")), further.filter("not found")
+    above = settled.drop("found")
     return parsed.select("id", "own").join(places, "id", "left").join(above, "id", "left").select(
         F.col("top").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), F.col("id").alias(id_col),
         F.col("parent").alias("parent_id"), F.col("own").alias("text")).orderBy("conversation_id", "depth", id_col)
