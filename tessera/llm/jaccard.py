@@ -160,7 +160,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4,
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in slices(frame, "text"):
+            for part in slices(frame, "text", 400_000):
                 sets = shingle_sets(part["text"].tolist(), width)
                 yield pd.DataFrame({
                     "node": part["node"].astype("Int64"), "n_shingles": [len(s) for s in sets],
@@ -178,7 +178,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4,
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in slices(frame, "text"):
+            for part in slices(frame, "text", 400_000):
                 sets = shingle_sets(part["text"].tolist(), width)
                 yield pd.DataFrame({"node": part["node"], "shingles": [s.tobytes() for s in sets]})
 

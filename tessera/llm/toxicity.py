@@ -181,7 +181,7 @@ def fit_toxicity(labelled: DataFrame, most: int = LABELLED_ROWS) -> ToxicityMode
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in slices(frame, "text"):
+            for part in slices(frame, "text", 400_000):
                 firsts = [int(s[0]) >> 1 if len(s) else 0 for s in shingle_sets(part["text"].tolist())]
                 yield part.assign(sketch=firsts)
 
