@@ -48,16 +48,27 @@ DESCRIPTION_MIN = 95
 DESCRIPTION_MIN_LENGTH = 150
 VECTOR_MIN = 0.8
 
-# Leading words dropped from an event name, and the separators after which a
-# name only lists guests, places or dates (the part before the first is kept).
-EVENT_NAME_PREFIX = r"^(?:concert de poche|apero-concert|concerts?)\W*"
-EVENT_NAME_SEPARATORS = r"/|\+|&|•|\||:| - | à | en concert | x | et | au | avec "
+# A word of event names is common, and says nothing about the event, once offers
+# of this share of the venues use it.
+COMMON_WORD_SHARE = 0.05
 
 
-def event_name(name) -> F.Column:
-    """The event part of an offer name, as a match key (null when empty)."""
-    head = F.split(F.regexp_replace(F.lower(F.col(name)), EVENT_NAME_PREFIX, ""), EVENT_NAME_SEPARATORS)[0]
-    return F.nullif(name_key(head), F.lit(""))
+def common_words(offers: DataFrame, share: float = COMMON_WORD_SHARE) -> list[str]:
+    """Words that the offer names (``ename``) of at least ``share`` of all venues hold.
+
+    A venue adds as many words as its names have, so there are at most
+    1 / ``share`` times that many common ones, however many offers there are.
+    """
+    venues = offers.select("venue_id").distinct().count()
+    words = offers.select("venue_id", F.explode(F.split("ename", " ")).alias("word")).distinct()
+    found = words.groupBy("word").count().filter((F.col("count") >= 3) & (F.col("count") >= share * venues))
+    return sorted(r["word"] for r in found.collect())
+
+
+def telling_words(name, common: list[str]) -> F.Column:
+    """A name key without ``common`` words, or whole if it has no others."""
+    rest = F.array_join(F.filter(F.split(F.col(name), " "), lambda word: ~word.isin(common)), " ")
+    return F.coalesce(F.nullif(rest, F.lit("")), F.nullif(F.col(name), F.lit("")))
 
 
 def event_offers(offers: DataFrame) -> DataFrame:
@@ -65,9 +76,10 @@ def event_offers(offers: DataFrame) -> DataFrame:
     desc = name_key("description")
     items = offers.filter(F.col("subcategory").isin(EVENT_SUBCATEGORIES)).select(
         "offer_id", "venue_id", "subcategory", "is_active",
-        event_name("name").alias("ename"),
+        name_key("name").alias("ename"),
         F.when(F.length(desc) >= DESCRIPTION_MIN_LENGTH, desc).alias("edesc"),
     )
+    items = items.withColumn("ename", telling_words("ename", common_words(items)))
     # long texts are grouped by their digest, not shuffled whole as keys;
     # the work key drops a trailing volume marker so numbered parts meet
     return items.withColumn("dkey", F.sha2("edesc", 256)).withColumn(

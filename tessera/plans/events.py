@@ -694,7 +694,7 @@ def engagement_states(activity: DataFrame, last_week: str) -> DataFrame:
     weeks = activity.select("user_id", F.date_trunc("week", "ts").cast("date").alias("week")).distinct()
     last = F.to_date(F.lit(last_week))
     starts = weeks.groupBy("user_id").agg(F.min("week").alias("first_week"))
-    calendar = starts.select(
+    calendar = starts.filter(F.col("first_week") <= last).select(
         "user_id",
         F.explode(F.sequence("first_week", last, F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
     )
@@ -853,8 +853,7 @@ def missing_days(days: DataFrame, day: str = "day") -> DataFrame:
     present = days.select(F.col(day).alias("day")).distinct()
     bounds = present.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = bounds.select(
-        F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("day")
-    ).filter(F.col("day").isNotNull())
+        F.explode(F.sequence("lo", "hi")).alias("day"))
     return calendar.join(present, "day", "left_anti")
 
 

@@ -78,10 +78,11 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """The app log with replayed copies removed: one row per event_id.
 
     Copies of an event are identical, so any representative is exact. The
-    deduplication is one hash shuffle on event_id, which spreads evenly even
-    when a single account holds a large share of the log.
+    deduplication is one hash shuffle, which spreads evenly even when a single
+    account holds a large share of the log. Its key repeats the columns that jobs
+    filter on, so that Catalyst moves their filters below it and into the scan.
     """
-    return read_table(spark, folder, "app_events").dropDuplicates(["event_id"])
+    return read_table(spark, folder, "app_events").dropDuplicates(["event_id", "name", "ts", "user_id"])
 
 
 class Tables:

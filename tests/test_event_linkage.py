@@ -37,13 +37,14 @@ def test_ratios():
     assert partial_ratio("abcxyz", "zzzzabc") == pytest.approx(200 * 3 / 9)
 
 
-def test_event_name(spark):
+def test_common_words_say_nothing_about_an_event(spark):
     # made-up offer names
-    names = ["Concert de poche : Les Ogres", "Zaz en concert à Lyon", "Apero-concert Ana / Bob",
-             "CONCERTS - ", "Théâtre & cie", None]
-    df = spark.createDataFrame([(n,) for n in names], "name string")
-    got = [r[0] for r in df.select(E.event_name("name")).collect()]
-    assert got == ["les ogres", "zaz", "ana", None, "theatre", None]
+    names = ["concert les ogres", "concert zaz", "concert ana bob", "les ogres", "concert", None]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "venue_id int, ename string")
+    common = E.common_words(df, share=0.5)
+    assert common == ["concert"]
+    got = [r[0] for r in df.select(E.telling_words("ename", common)).collect()]
+    assert got == ["les ogres", "zaz", "ana bob", "les ogres", "concert", None]
 
 
 def _rule(p, sub):

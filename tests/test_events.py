@@ -28,3 +28,22 @@ CASES = [
 def test_matches_oracle(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_matches(query(spark, folder), folder, sql)
+
+
+def test_one_day_has_no_missing_days(spark):
+    day = "2024-03-05"
+    one = spark.createDataFrame([(day,)], "day string").selectExpr("date(day) AS day")
+    assert E.missing_days(one).count() == 0
+    gap = spark.createDataFrame([("2024-03-05",), ("2024-03-07",)], "day string").selectExpr("date(day) AS day")
+    assert [str(r.day) for r in E.missing_days(gap).collect()] == ["2024-03-06"]
+
+
+def test_users_first_seen_after_the_last_week_have_no_state(spark):
+    seen = spark.createDataFrame([(1, "2024-03-05"), (2, "2029-03-05")], "user_id long, day string").selectExpr(
+        "user_id", "timestamp(day) AS ts")
+    assert {r.user_id for r in E.engagement_states(seen, "2024-04-01").collect()} == {1}
+
+
+def test_filters_reach_the_scan_of_the_log(spark, sf001):
+    plan = E.video_module_completion(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(name," in plan or "In(name," in plan
