@@ -38,7 +38,7 @@ def small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def slices(frame: pd.DataFrame, text: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def slices(frame: pd.DataFrame, text: str, chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Parts of ``frame`` whose texts have about ``chars`` characters together,
     which bounds a task's memory; a longer text is a part of its own."""
     sizes = frame[text].str.len().fillna(0).to_numpy()
