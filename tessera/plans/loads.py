@@ -101,17 +101,17 @@ def flatten_answers(answers: DataFrame, users: DataFrame) -> DataFrame:
         "known_user", F.coalesce("known_user", F.lit(False))).select(SURVEY_COLUMNS)
 
 
-def import_survey_drop(answers: DataFrame, users: DataFrame, table: str) -> None:
-    """Add a drop of survey rows to ``table`` under its submission days; a
-    rerun of the same drop replaces those days instead of adding them twice."""
-    flat = flatten_answers(answers, users).withColumn("drop_date", utc_date("submitted_at"))
-    write_partitioned(flat, table, ["drop_date"])
+def import_survey_drop(answers: DataFrame, users: DataFrame, table: str, drop: str) -> None:
+    """Add the survey rows of the drop named ``drop`` to ``table``. A rerun of the
+    same drop replaces its rows instead of adding them twice; other drops stay,
+    also where they hold answers of the same days."""
+    write_partitioned(flatten_answers(answers, users).withColumn("drop", F.lit(drop)), table, ["drop"])
 
 
 def survey_answers_import(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table = f"{new_run_folder(spark, 'survey_answers')}/answers"
-    import_survey_drop(t.survey_answers, t.users, table)
+    import_survey_drop(t.survey_answers, t.users, table, "all")
     return spark.read.parquet(table).select(SURVEY_COLUMNS)
 
 

@@ -39,9 +39,9 @@ def test_daily_runs_in_any_order_equal_full_build(spark, odd, scratch):
 def test_survey_rerun_does_not_duplicate(spark, odd, scratch):
     answers = read_table(spark, odd, "survey_answers")
     users = read_table(spark, odd, "users")
-    L.import_survey_drop(answers, users, f"{scratch}/s")
+    L.import_survey_drop(answers, users, f"{scratch}/s", "monday")
     once = spark.read.parquet(f"{scratch}/s").count()
-    L.import_survey_drop(answers, users, f"{scratch}/s")
+    L.import_survey_drop(answers, users, f"{scratch}/s", "monday")
     assert spark.read.parquet(f"{scratch}/s").count() == once
 
 
@@ -55,3 +55,13 @@ def test_archive_leaves_no_old_rows(spark, odd, scratch):
     assert live.filter("event_date < '2024-07-01'").count() == 0
     assert live.count() + spark.read.parquet(f"{scratch}/archive").count() == raw.count()
     assert L.archive_cutoff("2025-01-01", 180) == "2024-07-01"
+
+
+def test_second_survey_drop_of_a_day_keeps_the_first(spark, odd, scratch):
+    answers, users = read_table(spark, odd, "survey_answers"), read_table(spark, odd, "users")
+    L.import_survey_drop(answers, users, f"{scratch}/two", "morning")
+    rows = spark.read.parquet(f"{scratch}/two").count()
+    L.import_survey_drop(answers.limit(5), users, f"{scratch}/two", "evening")
+    both = spark.read.parquet(f"{scratch}/two")
+    assert both.filter("drop = 'morning'").count() == rows > 0
+    assert both.filter("drop = 'evening'").count() > 0
