@@ -24,7 +24,7 @@ from tessera.operators.components import connected_components
 
 #: Eight bands of four values find a pair of similarity 0.8 in 98.5 % of cases, one of 0.9 nearly always.
 BANDS, BAND_ROWS = 8, 4
-#: Shorter lines say too little to tell a copy from chance; they always stay.
+#: Shorter lines have too few shingles to tell a near copy from chance; only equal ones are repeats.
 LEAST_CHARS = 30
 SIMILARITY = 0.8
 SHINGLE = r"(?<![\x21-\x{24F}])(?=(\S.{0,7}))"
@@ -35,9 +35,9 @@ def _shingles(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, place, line) for each line that is long enough to be compared."""
+    """(doc, place, line, key) for each line that is not blank."""
     lines = docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.withColumn("line", F.lower(F.trim("line"))).filter(F.length("line") >= LEAST_CHARS).withColumn(
+    return lines.withColumn("line", F.lower(F.trim("line"))).filter(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn(
         "key", F.xxhash64("line"))
 
 
@@ -64,16 +64,16 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id, repeated, compared): the places (from 0) of the lines of each document that
-    go, and how many of its lines were compared; only for documents that lose lines.
+    go, and how many of its lines are not blank; only for documents that lose lines.
 
     Of each group of lines the one with the least (id, place) stays. Lines are
     compared without regard to case and outer blanks; those under ``LEAST_CHARS``
-    characters always stay, as do all lines of rows without an id. Rows that share
-    an id count as one document.
+    characters go only if they equal another. Blank lines stay, as do all lines of
+    rows without an id. Rows that share an id count as one document.
     """
     lines = _lines(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
     found = keep(lines.select("doc", "place", "key"))
-    groups = keep(similar_lines(lines.select("key", "line"), similarity))
+    groups = keep(similar_lines(lines.filter(F.length("line") >= LEAST_CHARS).select("key", "line"), similarity))
     grouped = found.join(small(groups), found.key == groups.node, "left").select(
         "doc", "place", F.coalesce("component", "key").alias("kind"))
     first = grouped.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -86,8 +86,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, with the same columns.
 
-    Documents whose compared lines all repeat others' go altogether; all others
-    stay, also those with null, empty or short texts.
+    Documents with no line left but blank ones go altogether; all others stay,
+    also those with null or empty texts.
     """
     gone = keep(repeated_lines(docs, id_col, text_col).toDF("_doc", "_gone", "_compared"))
     joined = docs.join(small(gone), docs[id_col] == F.col("_doc"), "left").filter(

@@ -6,14 +6,16 @@ SCHEMA = "doc_id long, text string, key string, line int, component long"
 
 
 def shingles(line):
-    words = re.finditer(r"(?<![\x21-ɏ])(?=(\S.{0,7}))", line.strip(" ").lower())
-    return {m[1] for m in words}
+    line = line.strip(" ").lower()
+    if len(line) < 30:
+        return {("whole", line)}
+    return {m[1] for m in re.finditer(r"(?<![\x21-ɏ])(?=(\S.{0,7}))", line)}
 
 
 def brute_force(rows, similarity=0.8):
     """{id: places of lines that go}, by comparing all pairs of lines."""
     lines = [(i, place, shingles(line)) for i, text, *_ in rows if i is not None and text
-             for place, line in enumerate(text.split("\n")) if len(line.strip(" ")) >= 30]
+             for place, line in enumerate(text.split("\n")) if line.strip()]
     group = list(range(len(lines)))
 
     def root(a):
@@ -67,3 +69,11 @@ def test_documents_lose_repeated_lines_only(spark, prose):
             for i, text, *_ in rows if i != 100]  # a whole copy of an earlier document
     assert got == sorted(want, key=str)
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_lines_count(spark, prose):
+    common = prose(30)
+    rows = [(1, f"{common}\nfirst words", "", 0, 0), (2, f"{common}\nown words", "", 0, 0), (3, f"{common}\n \nFirst words", "", 0, 0),
+            (4, "first words\n\nlast", "", 0, 0), (5, " \n", "", 0, 0)]
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {1: rows[0][1], 2: "own words", 4: "\nlast", 5: " \n"}
