@@ -10,6 +10,9 @@ Lines that are nearly the same form groups, and each group keeps its first line:
    a few rows a line, not all pairs.
 3. A compared pair counts if the Jaccard similarity of its shingle sets is high
    enough, and connected components join the pairs into groups.
+4. Other lines of a band may be near copies of each other while both ends are
+   unlike them. Those that are in different groups so far are compared with each
+   other, in blocks of bounded size, until each pair of a band is joined or compared.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ BANDS, BAND_ROWS = 8, 4
 #: Shorter lines have too few shingles to tell a near copy from chance; only equal ones are repeats.
 LEAST_CHARS = 30
 SIMILARITY = 0.8
+#: Lines on each side of a block of the second search.
+BLOCK_LINES = 500
 SHINGLE = r"(?<![\x21-\x{24F}])(?=(\S.{0,7}))"
 
 
@@ -50,16 +55,55 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     bands = keep(signed.select("key", F.array(*[
         F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + i}" for i in range(BAND_ROWS)]) for b in range(BANDS)]).alias("bands")))
     members = bands.select("key", F.explode("bands").alias("band"))
-    ends = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    ends = keep(members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).filter("low < high"))
     pairs = members.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other"))
     pairs = keep(pairs.filter("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
-    needed = keep(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    sets = keep(lines.join(small(needed), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")).select(
+    sets = _sets(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    near = keep(_near(pairs, sets, similarity))
+    groups = keep(connected_components(near))
+
+    inner = members.join(small(ends.filter("n > 3")), "band").filter("key <> low and key <> high").select("band", "key")
+    inner = keep(_grouped(inner, groups))
+    more = keep(_search(inner, lines, similarity))
+    return groups if more.isEmpty() else connected_components(near.union(more))
+
+
+def _grouped(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """``keys`` with the ``kind`` of each key: its component, or itself."""
+    return keys.join(small(groups), keys.key == groups.node, "left").select(*keys.columns, F.coalesce("component", "key").alias("kind"))
+
+
+def _sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, set): the hashed shingles of the lines in ``keys``."""
+    return keep(lines.join(small(keep(keys)), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")).select(
         "key", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")))
+
+
+def _near(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) for the pairs (``a``, ``b``) that are similar enough."""
     both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").withColumn(
         "common", F.size(F.array_intersect("a_set", "b_set")))
-    near = both.filter(F.col("common") >= similarity * (F.size("a_set") + F.size("b_set") - F.col("common")))
-    return connected_components(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return both.filter(F.col("common") >= similarity * (F.size("a_set") + F.size("b_set") - F.col("common"))).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _search(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) for the kinds that similar lines of a band join; ``members`` has
+    (band, key, kind). Pairs are compared within the join and never stored."""
+    # The lines of a band's largest kind need no search among themselves.
+    kinds = members.groupBy("band", "kind").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("kind", F.struct("n", "kind")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("kinds")).filter("kinds > 1")
+    met = keep(members.join(kinds.select("band", "main", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("parts")), "band"))
+    met = met.join(_sets(lines, met.select("key").distinct()), "key")
+    part, parts = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    asks = met.filter("kind <> main").withColumn("row", part).withColumn("column", F.explode(parts)).alias("x")
+    others = met.withColumn("column", part).withColumn("row", F.explode(parts)).alias("y")
+    common, sizes = F.size(F.array_intersect("x.set", "y.set")), (F.size("x.set"), F.size("y.set"))
+    return asks.join(others, ["band", "row", "column"]).filter(
+        (F.col("x.kind") != F.col("y.kind")) & ((F.col("y.kind") == F.col("y.main")) | (F.col("x.key") < F.col("y.key")))
+        & (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-6)
+        & (common >= similarity * (sizes[0] + sizes[1] - common))).select(
+        F.col("x.kind").alias("src"), F.col("y.kind").alias("dst")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:

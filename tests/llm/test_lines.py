@@ -77,3 +77,14 @@ def test_short_lines_count(spark, prose):
             (4, "first words\n\nlast", "", 0, 0), (5, " \n", "", 0, 0)]
     kept = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert kept == {1: rows[0][1], 2: "own words", 4: "\nlast", 5: " \n"}
+
+
+def test_near_copies_among_lines_of_one_template(spark, prose):
+    template, rows = prose(24).split(), []
+    for _ in range(150):
+        line = template[:17] + prose(7).split()
+        rows += [" ".join(line), " ".join([*line[:-1], prose(1)])]
+    rows = [(i, text, "", 0, 0) for i, text in enumerate(rows)]
+    got = {r.doc_id: r.repeated for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = brute_force(rows)
+    assert len(want) > 100 and len(want.keys() - got.keys()) <= 0.02 * len(want) and got.items() <= want.items()
