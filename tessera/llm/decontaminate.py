@@ -1,11 +1,12 @@
 """Benchmark passages in a corpus, also with other names, numbers or units.
 
 Texts become words, and words that a question could swap become typed
-placeholders: names, numbers and units. Every five-word window of the benchmark
-is joined by the hash of its template to the consecutive windows of the
-documents. A passage is found where two windows in line with each other match
-and each swapped value of the benchmark stands for one value in the document.
-Only DataFrame operations are used.
+placeholders: names, numbers and units. The consecutive five-word windows of
+the documents are joined to those of the benchmark by the hash of their words,
+and by that of their template if it has enough plain words. A passage is found
+where two windows that do not overlap match in line with each other and each
+swapped value of the benchmark stands for one value in the document. Only
+DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -27,51 +28,59 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(marked, r"[^\p{L}\p{M}\p{N}@]+", " "))
 
 
-def _template(window: Column) -> Column:
-    named = F.regexp_replace(window, NAME, "@name")
+def _template(words: Column) -> Column:
+    """The words with placeholders, one for each swapped word."""
+    named = F.regexp_replace(words, NAME, "@name")
     numbers = F.regexp_replace(named, r"\p{N}+", "0")
-    units = F.regexp_replace(numbers, rf"(?<=0 ?)(?:{UNITS})(?![\p{{L}}])", "@unit")
-    return F.lower(F.when(window.rlike(r"[@\p{N}]"), units).otherwise(window))
+    return F.lower(F.regexp_replace(numbers, rf"(?<=0 ?)(?:{UNITS})(?![\p{{L}}])", "@unit"))
 
 
 def _slots(window: Column) -> Column:
     """The swapped values of a window, in order."""
-    return F.regexp_extract_all(window, F.lit(rf"{NAME}|\p{{N}}+|(?<=\p{{N}} ?)(?:{UNITS})(?![\p{{L}}])"), F.lit(0))
-
-
-def _keyed(windows: DataFrame) -> DataFrame:
-    """With the template's hash; windows with fewer than three plain words are left out."""
-    template = windows.withColumn("template", _template(F.col("window")))
-    plain = WINDOW - F.size(F.regexp_extract_all("template", F.lit("[@0]"), F.lit(0)))
-    return template.filter(F.when(F.col("template").rlike("[@0]"), plain >= 3).otherwise(True)).withColumn(
-        "key", F.xxhash64("template")).drop("template")
+    values = F.regexp_extract_all(window, F.lit(rf"{NAME}|\p{{N}}+|(?<=\p{{N}} ?)(?:{UNITS})(?![\p{{L}}])"), F.lit(0))
+    return F.when(window.rlike(r"[@\p{N}]"), F.transform(values, F.lower)).otherwise(F.array().cast("array<string>"))
+
+
+def _windows(texts: DataFrame, width: int = WINDOW) -> DataFrame:
+    """(.., at, window, exact, key) for ``width`` words from every word of ``words``:
+    a row for the words themselves and, for whole windows with swapped values and
+    three plain words or more, one for their template."""
+    cut = lambda words: F.regexp_extract_all(words, F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{width - 1}}})(?!\S))"), F.lit(1))
+    both = F.arrays_zip(cut(F.col("words")).alias("window"), cut(_template(F.col("words"))).alias("template"))
+    rest = [c for c in texts.columns if c != "words"]
+    found = texts.select(*rest, F.posexplode(both).alias("at", "both")).select(*rest, "at", "both.window", "both.template")
+    without = lambda text, char: F.replace(text, F.lit(char), F.lit(""))
+    swapped = F.length("template") - F.length(without(without(F.col("template"), "@"), "0"))
+    own = F.xxhash64(F.lower(without(F.col("window"), "@")))
+    like = F.when(swapped.between(1, width - 3), F.xxhash64("template"))
+    return found.select(*rest, "at", "window", F.posexplode(F.array(own, like)).alias("kind", "key")).filter(
+        "key is not null").withColumn("exact", F.col("kind") == 0).drop("kind")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text: str = "text") -> DataFrame:
     """(id, item, windows, changed) for each document and benchmark item that share a passage.
 
-    Passages of 14 words are always found, of 10 at times. ``windows`` counts the
-    matching windows, ``changed`` says whether values were swapped. Rows with a null
-    id or text, and items under 14 words unless whole windows agree, give nothing.
-    Other columns are not read.
+    Shared passages of 14 words are always found, of 10 at times. ``windows`` counts the matching windows,
+    ``changed`` says whether values were swapped. Rows with a null id or text give
+    nothing. Other columns are not read.
     """
-    cut = F.regexp_extract_all("words", F.lit(rf"(?:\S+ ){{{WINDOW - 1}}}\S+"), F.lit(0))
     texts = docs.select(F.col(id_col).alias("doc"), _words(F.col(text_col)).alias("words")).filter("doc is not null")
-    found = _keyed(texts.select("doc", F.posexplode(cut).alias("nth", "window")))
-    items = benchmark.select(F.col(item_col).alias("item"), F.split(_words(F.col(item_text)), " ").alias("words")).filter(
-        (F.size("words") >= WINDOW) & F.col("item").isNotNull())
-    asked = items.select("item", "words", F.explode(F.sequence(F.lit(0), F.size("words") - WINDOW)).alias("at"))
-    asked = asked.select("item", "at", F.array_join(F.slice("words", F.col("at") + 1, F.lit(WINDOW)), " ").alias("own"))
-    asked = keep(_keyed(asked.withColumnRenamed("own", "window")).withColumnRenamed("window", "own").distinct())
-    hits = found.join(small(asked), "key").select(
-        "doc", "item", "at", (F.col("at") - WINDOW * F.col("nth")).alias("line"),
-        F.arrays_zip(_slots(F.col("own")).alias("theirs"), _slots(F.col("window")).alias("ours")).alias("slots"))
-    passages = hits.groupBy("doc", "item", "line").agg(
-        F.countDistinct("at").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text)).alias("words")).filter(
+        "item is not null and words <> ''").withColumn("length", F.size(F.split("words", " ")))
+    asked, found = _windows(items.filter(F.col("length") >= WINDOW)), _windows(texts).filter(F.col("at") % WINDOW == 0)
+    asked = keep(asked.select("item", "length", "at", F.col("window").alias("own"), "exact", "key").distinct())
+    theirs, ours = _slots(F.col("own")), _slots(F.col("window"))
+    hits = found.withColumnRenamed("at", "nth").join(small(asked), ["key", "exact"]).select(
+        "doc", "item", "length", "at", "exact", (F.col("at") - F.col("nth")).alias("line"),
+        F.arrays_zip(theirs.alias("theirs"), F.when(F.col("exact"), theirs).otherwise(ours).alias("ours")).alias("slots"))
+    passages = hits.groupBy("doc", "item", "length", "line").agg(
+        F.collect_set("at").alias("places"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     steady = F.size(F.array_distinct(F.col("slots.theirs"))) == F.size("slots")
-    return passages.filter((F.col("windows") >= 2) & steady).groupBy("doc", "item").agg(
-        F.sum("windows").alias("windows"), F.max(F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("changed")).select(
+    apart = F.array_max("places") - F.array_min("places") >= WINDOW
+    return passages.filter(apart & steady).groupBy("doc", "item").agg(
+        F.sum(F.size("places")).alias("windows"), F.max(F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("changed")).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "windows", "changed")
 
 

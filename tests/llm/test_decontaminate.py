@@ -38,3 +38,12 @@ def test_contaminated_documents_go(spark, prose):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 2]
     assert drop_contaminated(docs, spark.createDataFrame([], ITEMS)).count() == 4
     assert found(spark, [], []) == {}
+
+
+def test_windows_full_of_values(spark, prose):
+    sums = "Add 12 and 7 and 30 and 5 then take 8 from 41 and 6"
+    names = "present were Anna Berg, Carl Dahl, Eva Falk, Georg Holm, Ida Jung and Karl Lund"
+    docs = [(10 * nth + shift, f"{prose(shift + 1)} {text} {prose(9)}", "", 0)
+            for nth, text in enumerate([sums, names], 1) for shift in range(5)]
+    got = found(spark, docs, [(1, sums, 0), (2, names, 0)])
+    assert got == {(10 * nth + shift, nth): False for nth in (1, 2) for shift in range(5)}
