@@ -1,11 +1,12 @@
 """Benchmark passages in a corpus, also with other names, numbers or units.
 
 Texts become words, and words that a question could swap become typed
-placeholders: names, numbers and units. The consecutive five-word windows of
+placeholders: names, numbers and units. The five-word windows at every word of
 the documents are joined to those of the benchmark by the hash of their words,
 and by that of their template if it has enough plain words. A passage is found
 where two windows that do not overlap match in line with each other and each
-swapped value of the benchmark stands for one value in the document. Only
+swapped value of the benchmark stands for one value in the document. An item
+too short for two such windows is found where all its words agree. Only
 DataFrame operations are used.
 """
 
@@ -61,25 +62,31 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        item_col: str = "item_id", item_text: str = "text") -> DataFrame:
     """(id, item, windows, changed) for each document and benchmark item that share a passage.
 
-    Shared passages of 14 words are always found, of 10 at times. ``windows`` counts the matching windows,
+    Shared passages of 10 words are always found, and so are whole copies of
+    shorter items, down to a single word. ``windows`` counts the matching windows,
     ``changed`` says whether values were swapped. Rows with a null id or text give
     nothing. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc"), _words(F.col(text_col)).alias("words")).filter("doc is not null")
     items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text)).alias("words")).filter(
         "item is not null and words <> ''").withColumn("length", F.size(F.split("words", " ")))
-    asked, found = _windows(items.filter(F.col("length") >= WINDOW)), _windows(texts).filter(F.col("at") % WINDOW == 0)
+    brief = [r.length for r in items.filter(F.col("length") < WINDOW).select("length").distinct().collect()]
+    asked, found = _windows(items.filter(F.col("length") >= WINDOW)), _windows(texts)
+    for width in brief:
+        asked = asked.union(_windows(items.filter(F.col("length") == width), width))
+        found = found.union(_windows(texts, width))
     asked = keep(asked.select("item", "length", "at", F.col("window").alias("own"), "exact", "key").distinct())
     theirs, ours = _slots(F.col("own")), _slots(F.col("window"))
     hits = found.withColumnRenamed("at", "nth").join(small(asked), ["key", "exact"]).select(
         "doc", "item", "length", "at", "exact", (F.col("at") - F.col("nth")).alias("line"),
         F.arrays_zip(theirs.alias("theirs"), F.when(F.col("exact"), theirs).otherwise(ours).alias("ours")).alias("slots"))
     passages = hits.groupBy("doc", "item", "length", "line").agg(
-        F.collect_set("at").alias("places"),
+        F.collect_set("at").alias("places"), F.collect_set(F.when(F.col("exact"), F.col("at"))).alias("equal"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     steady = F.size(F.array_distinct(F.col("slots.theirs"))) == F.size("slots")
     apart = F.array_max("places") - F.array_min("places") >= WINDOW
-    return passages.filter(apart & steady).groupBy("doc", "item").agg(
+    whole = F.size("equal") == F.greatest(F.col("length") - WINDOW + 1, F.lit(1))
+    return passages.filter(F.when(F.col("length") < 2 * WINDOW, whole).otherwise(apart & steady)).groupBy("doc", "item").agg(
         F.sum(F.size("places")).alias("windows"), F.max(F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("changed")).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "windows", "changed")
 

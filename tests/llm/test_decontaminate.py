@@ -47,3 +47,12 @@ def test_windows_full_of_values(spark, prose):
             for nth, text in enumerate([sums, names], 1) for shift in range(5)]
     got = found(spark, docs, [(1, sums, 0), (2, names, 0)])
     assert got == {(10 * nth + shift, nth): False for nth in (1, 2) for shift in range(5)}
+
+
+def test_short_passages_and_items(spark, prose):
+    ten, six, two = prose(10), prose(6), prose(2)
+    items = [(1, f"{prose(9)} {ten} {prose(6)}", 0), (2, six, 0), (3, two, 0)]
+    docs = [(10 * nth + shift, f"{prose(shift + 1)} {text} {prose(9)}", "", 0)
+            for nth, text in enumerate([ten, six, two], 1) for shift in range(5)]
+    docs.append((90, f"{prose(4)} {' '.join(six.split()[:5])} {prose(4)}", "", 0))
+    assert found(spark, docs, items) == {(10 * nth + shift, nth): False for nth in (1, 2, 3) for shift in range(5)}
