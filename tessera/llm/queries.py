@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.align import align_tokenizers
+from tessera.llm.audit import filter_orders, text_failures
 from tessera.llm.decontaminate import benchmark_passages
 from tessera.llm.jaccard import similar_documents
 from tessera.llm.language import fit_languages, identify_languages
 from tessera.llm.lines import repeated_lines
 from tessera.llm.pieces import encode_pieces
-from tessera.llm.store import shared_folder, small
+from tessera.llm.secrets import KINDS, find_secrets
+from tessera.llm.store import keep, shared_folder, small
 from tessera.llm.tokenfile import read_token_files, write_token_files
 from tessera.llm.topk import top_inner_products
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
@@ -104,3 +107,39 @@ def document_token_ids(spark: SparkSession, folder: str, tokenizers: str | None
     write_token_files(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", files)
     return read_token_files(spark, files).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document: (doc_id, n_a,
+    n_b, n_groups, n_links, n_best, count_sum, groups_sha256). ``tokenizers`` is the
+    folder of their files, by default that of TOKENIZER_DIR."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: (doc_id, n_assign, n_access, n_hex, base_sha256,
+    spans). ``spans`` lists kind:start:end of all, ``base_sha256`` is a digest of that
+    list without the kinds that have a checksum."""
+    found = find_secrets(_table(spark, folder, "documents"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*KINDS[:3]))
+    return found.select("doc_id", *map(number, KINDS[:3]), F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order: (part,
+    filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost,
+    shapley)."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    labelled = keep(docs.select("doc_id", F.col("lang").alias("part")).join(labels, "doc_id", "left").withColumnRenamed("doc_id", "id"))
+    return filter_orders(labelled, text_failures(docs))
