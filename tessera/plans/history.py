@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import date_lit, param_id, utc_date, utc_month
+from tessera.functions.columns import date_lit, param_id, ts_lit, utc_date, utc_month
+from tessera.sinks.files import new_run_folder, publish
 from tessera.sources.tables import Tables
 
 YEAR_START, YEAR_END = "2024-01-01", "2024-12-31"
@@ -344,13 +345,17 @@ def history_by_check(history: DataFrame, batch: DataFrame, key: str, checked: li
 SNAPSHOT_COLUMNS = ["offer_id", "version", "validation", "is_active", "valid_from", "valid_to"]
 
 
-def offer_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    from tessera.functions.columns import ts_lit
+def store_history(spark: SparkSession, history: DataFrame, table: str) -> DataFrame:
+    """Publish ``history`` as a new version of ``table`` and read it from there.
+    The version it was computed from stays, so a failed write loses nothing."""
+    return spark.read.schema(history.schema).parquet(publish(spark, history, table))
+
 
+def offer_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     history = versions(t.offer_snapshots).select(SNAPSHOT_COLUMNS)
-    return history_by_check(history, t.offers, "offer_id", ["validation", "is_active"],
-                            ts_lit("2025-01-01T00:00:00Z"))
+    merged = history_by_check(history, t.offers, "offer_id", ["validation", "is_active"], ts_lit("2025-01-01T00:00:00Z"))
+    return store_history(spark, merged, new_run_folder(spark, "offer_history_by_check"))
 
 
 OFFER_SNAPSHOT_MERGE_SQL = """
@@ -368,3 +373,73 @@ UNION ALL SELECT offer_id, version, validation, is_active, valid_from, TIMESTAMP
 UNION ALL SELECT m.b_id, CAST(coalesce(top.top, -1) + 1 AS INTEGER), m.nv, m.na, TIMESTAMPTZ '2025-01-01 00:00:00+00', NULL
   FROM m LEFT JOIN top ON top.offer_id = m.b_id WHERE m.b_id IS NOT NULL AND NOT m.same
 """
+
+
+# --- offer_history_by_update_time -------------------------------------------
+
+
+def history_by_update_time(history: DataFrame, batch: DataFrame, key: str, values: list[str], updated: str) -> DataFrame:
+    """Load changed rows into a type-2 history by their update time.
+
+    No values are compared: a row of ``batch`` opens a version when it is newer
+    than the open version of its key, or when the key has none, and closes what
+    was open at that time. Keys absent from the batch stay as they are. Rows
+    without an update time are ignored. After a load the open version is as new
+    as the batch, so loading the batch again changes nothing.
+    """
+    state = history.groupBy(key).agg(
+        F.max("version").alias("_top"), F.max(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).alias("_open_from"))
+    newer = F.col("_open_from").isNull() | (F.col("_open_from") < F.col(updated))
+    opened = batch.dropna(subset=[updated]).select(key, *values, updated).join(state, key, "left").filter(newer)
+    kept = history.join(opened.select(key, F.col(updated).alias("_closed")), key, "left").withColumn(
+        "valid_to", F.coalesce("valid_to", "_closed"))
+    added = opened.select(
+        key, (F.coalesce("_top", F.lit(-1)) + 1).cast("int").alias("version"), *values,
+        F.col(updated).alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return kept.select(added.columns).unionByName(added)
+
+
+def offer_history_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The offer history after loading the current offers by their update time,
+    stored as a new version of the history table."""
+    t = Tables(spark, folder)
+    history = versions(t.offer_snapshots).select(SNAPSHOT_COLUMNS)
+    loaded = history_by_update_time(history, t.offers, "offer_id", ["validation", "is_active"], "updated_at")
+    return store_history(spark, loaded, new_run_folder(spark, "offer_history_by_update_time"))
+
+
+OFFER_HISTORY_BY_UPDATE_TIME_SQL = """
+WITH h AS (SELECT DISTINCT offer_id, version, validation, is_active, valid_from, valid_to FROM offer_snapshots),
+b AS (SELECT * FROM offers o WHERE NOT EXISTS (
+  SELECT 1 FROM h WHERE h.offer_id = o.offer_id AND h.valid_to IS NULL AND h.valid_from >= o.updated_at))
+SELECT h.offer_id, version, h.validation, h.is_active, valid_from,
+  CASE WHEN valid_to IS NULL THEN b.updated_at ELSE valid_to END AS valid_to
+FROM h LEFT JOIN b USING (offer_id)
+UNION ALL
+SELECT offer_id, CAST(coalesce((SELECT max(version) FROM h WHERE h.offer_id = b.offer_id), -1) + 1 AS INTEGER),
+  validation, is_active, updated_at, NULL FROM b
+"""
+
+
+# --- changes since a synchronisation -----------------------------------------
+
+
+def changes_since_sync(history: DataFrame, offers: DataFrame, syncs: DataFrame) -> DataFrame:
+    """Offers that are new, changed or removed since their category was last sent.
+
+    ``syncs`` holds (category, finished); runs that didn't finish have a null
+    time and don't count. Offers of a category that was never sent are new.
+    A removal is dated by the end of the last version, other changes by the
+    start of the open one.
+    """
+    last = syncs.groupBy("category").agg(F.max("finished").alias("sent"))
+    rows = history.join(offers.select("offer_id", "category").join(last, "category", "left"), "offer_id")
+    is_open = F.col("valid_to").isNull()
+    known = (F.col("valid_from") <= F.col("sent")) & (is_open | (F.col("valid_to") > F.col("sent")))
+    state = rows.groupBy("offer_id", "category", "sent").agg(
+        F.coalesce(F.bool_or(known), F.lit(False)).alias("known"), F.max("valid_to").alias("ended"),
+        F.max(F.when(is_open, F.struct("version", "valid_from", "validation"))).alias("now"))
+    change = (F.when(F.col("now").isNull(), F.when(F.col("known"), "removed"))
+              .when(~F.col("known"), "new").when(F.col("now.valid_from") > F.col("sent"), "changed"))
+    return state.withColumn("change", change).dropna(subset=["change"]).select(
+        "offer_id", "category", "change", F.coalesce("now.valid_from", "ended").alias("changed_at"), F.col("now.validation").alias("validation"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import jaro_winkler, name_key, title_volume, title_work
 from tessera.operators.neighbours import top_k_within, unit_vectors
+from tessera.plans.catalogue import name_keys, split_titles
 from tessera.plans.graphs import match_groups
 from tessera.sources.tables import Tables
 
@@ -88,3 +89,48 @@ def golden(groups: DataFrame, matches: DataFrame, items: DataFrame) -> DataFrame
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     items, matches, groups = link_offers(Tables(spark, folder))
     return golden(groups, matches, items)
+
+
+# --- linkage_evaluation -------------------------------------------------------
+
+
+def evaluate_clusters(links: DataFrame, cluster: list[str], truth: str, item: str) -> DataFrame:
+    """Precision, recall and F1 of clusters against known groups.
+
+    ``links`` holds a row for each ``item``: its cluster (the columns ``cluster``, null
+    equal to null) and its known group. Items without one don't count. Each group of two
+    or more is held against the cluster with most of its items (ties: the one with the
+    group's lowest item). Items are counted per group and cluster first, so a crowded
+    cluster is only as many rows as it has groups.
+    """
+    shared = links.dropna(subset=[truth]).groupBy(truth, *cluster).agg(F.count("*").alias("n"), (-F.min(item)).alias("least"))
+    sized = shared.withColumn("in_cluster", F.sum("n").over(Window.partitionBy(*cluster)))
+    groups = sized.groupBy(truth).agg(
+        F.sum("n").alias("size"), F.count("*").alias("clusters"), F.max(F.struct("n", "least", "in_cluster")).alias("main"))
+    tp, fp, fn = F.col("main.n"), F.col("main.in_cluster") - F.col("main.n"), F.col("size") - F.col("main.n")
+    return groups.filter("size > 1").select(
+        truth, tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), (tp / (tp + fp)).alias("precision"), (tp / (tp + fn)).alias("recall"),
+        (2 * tp / (2 * tp + fp + fn)).alias("f1"), "clusters")
+
+
+def linkage_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well equal works, volumes and subcategories of offers find the known products."""
+    offers = Tables(spark, folder).offers
+    titles = split_titles(name_keys(offers)).join(offers.select("offer_id", "subcategory", "product_id"), "offer_id")
+    return evaluate_clusters(titles, ["work", "volume", "subcategory"], "product_id", "offer_id")
+
+
+LINKAGE_EVALUATION_SQL = r"""
+WITH k AS (SELECT offer_id, product_id, subcategory,
+             trim(regexp_replace(lower(strip_accents(name)), '[^\p{L}\p{N}]+', ' ', 'g')) AS nk FROM offers WHERE product_id IS NOT NULL),
+n AS (SELECT *, regexp_matches(nk, '^(.*?) (?:tome |t ?)?([0-9]+)$') AS numbered FROM k),
+c AS (SELECT offer_id, product_id, hash(subcategory, CASE WHEN numbered THEN regexp_extract(nk, '^(.*?) (?:tome |t ?)?([0-9]+)$', 1) ELSE nk END,
+               CASE WHEN numbered THEN TRY_CAST(regexp_extract(nk, '([0-9]+)$', 1) AS INTEGER) END) AS cl FROM n),
+t AS (SELECT product_id, cl, count(*) AS n, min(offer_id) AS lo FROM c GROUP BY 1, 2),
+z AS (SELECT cl, count(*) AS z FROM c GROUP BY 1),
+m AS (SELECT *, sum(n) OVER p AS size, count(*) OVER p AS clusters, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, lo) AS r
+      FROM t JOIN z USING (cl) WINDOW p AS (PARTITION BY product_id))
+SELECT product_id, n AS tp, z - n AS fp, size - n AS fn, n / z AS precision, n / size AS recall,
+  2 * (n / z) * (n / size) / (n / z + n / size) AS f1, clusters
+FROM m WHERE r = 1 AND size > 1
+"""

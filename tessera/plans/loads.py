@@ -8,12 +8,15 @@ table as one full build.
 
 from __future__ import annotations
 
+import datetime
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_lit, param_id, param_int, param_str, utc_date
-from tessera.sinks.files import current_version, new_run_folder, publish, write_partitioned
-from tessera.sources.tables import Tables, read_table
+from tessera.sinks.files import current_version, list_folders, new_run_folder, publish, write_partitioned
+from tessera.sources.tables import SCHEMAS, Tables, read_table
 
 # --- native_event_daily_load -------------------------------------------------
 
@@ -176,3 +179,59 @@ EVENT_PARTITION_ARCHIVE_SQL = """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, count(*) AS rows, true AS archived
 FROM app_events WHERE CAST(timezone('UTC', ts) AS DATE) < DATE '2024-07-01' GROUP BY 1
 """
+
+
+# --- daily shards of the log --------------------------------------------------------
+
+SHARD = re.compile(r"events_(intraday_)?(\d{8})")
+
+
+def load_shards(spark: SparkSession, shards: str, table: str, first: datetime.date, last: datetime.date) -> list[datetime.date]:
+    """Load the log of the days ``first`` to ``last`` into ``table``, a partition a day.
+
+    The folder ``shards`` holds ``events_YYYYMMDD`` with the final rows of a day and
+    ``events_intraday_YYYYMMDD`` with those known before its end. Each day comes from its
+    final shard, else from the intraday one, never from both, and replaces what was
+    loaded for it before. Returns the days without any shard, which keep their rows.
+    """
+    chosen: dict[datetime.date, str] = {}
+    for name in sorted(list_folders(spark, shards), reverse=True):  # intraday names come first
+        if match := SHARD.fullmatch(name):
+            chosen[datetime.datetime.strptime(match[2], "%Y%m%d").date()] = name
+    days = [first + datetime.timedelta(n) for n in range((last - first).days + 1)]
+    found = [f"{shards}/{chosen[day]}" for day in days if day in chosen]
+    if found:
+        name = F.regexp_extract(F.input_file_name(), r"/(events_(?:intraday_)?\d{8})/[^/]*$", 1)
+        rows = spark.read.schema(SCHEMAS["app_events"]).parquet(*found).withColumn("_shard", name)
+        rows = rows.withColumn("day", F.to_date(F.right("_shard", F.lit(8)), "yyyyMMdd")).withColumn(
+            "source", F.when(F.contains("_shard", F.lit("intraday")), "intraday").otherwise("final"))
+        write_partitioned(rows.drop("_shard"), table, ["day"])
+    return [day for day in days if day not in chosen]
+
+
+def shard_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Rows and users of each loaded day, with the kind of shard it came from."""
+    return spark.read.parquet(table).groupBy("day", "source").agg(
+        F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
+
+
+# --- refresh from the newest drop ----------------------------------------------------
+
+
+def refresh_from_latest_drop(spark: SparkSession, drops: str, schema: str, table: str) -> str:
+    """Replace ``table`` by the full extract in ``drops`` whose name ends in the latest
+    date, with that date as ``drop_date``; returns the folder of the new version.
+
+    Raises, and leaves the table as it was, if there is no drop or one without a date.
+    """
+    dated = {}
+    for name in list_folders(spark, drops):
+        stem, _, date = name.rpartition("_")
+        if not stem or not re.fullmatch(r"\d{8}", date):
+            raise ValueError(f"no date in the name of {name}")
+        dated[datetime.datetime.strptime(date, "%Y%m%d").date()] = name
+    if not dated:
+        raise FileNotFoundError(f"no drop in {drops}")
+    newest = max(dated)
+    rows = spark.read.schema(schema).parquet(f"{drops}/{dated[newest]}").withColumn("drop_date", F.lit(newest))
+    return publish(spark, rows, table)

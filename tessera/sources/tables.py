@@ -62,6 +62,24 @@ SCHEMAS: dict[str, str] = {
     ),
     "zones": "zone_id string, department string, wkt string, population int",
     "noise_ranges": "count_min int, count_max int, key_min int, key_max int, noise int",
+    "offer_links": (
+        "offer_id bigint, event_id bigint, author_id bigint, performer_id bigint, image_vector array<float>"
+    ),
+    "artists": (
+        "artist_id bigint, name string, authority_id string, has_image boolean, "
+        "aliases array<struct<category: string, role: string, alias: string>>"
+    ),
+    "campaign_log": (
+        "entry_id bigint, kind string, user_id bigint, campaign string, template_id bigint, day date, "
+        "delivered int, opened int, unsubscribed int, session_id string, medium string, platform string, "
+        "loaded_on date, cost decimal(18,2), installs int"
+    ),
+    "query_log": (
+        "entry_id bigint, kind string, at timestamp, account string, query string, tables array<string>, "
+        "cache_hit boolean, bytes_billed bigint, query_hash string, viewer_id bigint, card_id bigint, "
+        "dashboard_id bigint, result_rows bigint"
+    ),
+    "pages": "page_id bigint, url string, html string",
 }
 
 

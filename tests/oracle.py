@@ -14,6 +14,7 @@ import pandas as pd
 TABLES = [
     "users", "deposits", "venues", "offers", "stock", "bookings", "app_events",
     "survey_answers", "offer_vectors", "offer_snapshots", "zones", "noise_ranges",
+    "offer_links", "artists", "campaign_log", "query_log", "pages",
 ]
 
 

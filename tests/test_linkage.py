@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import jaro_winkler_score
 from tessera.plans import linkage as K
+from tests.oracle import assert_matches
 
 
 def test_jaro_winkler_known_values():
@@ -32,3 +33,16 @@ def test_item_linkage_laws(spark, request, which):
     sizes = got.groupby("cluster_id").size()
     for r in golden.itertuples():
         assert r.members == sizes[r.cluster_id]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_linkage_evaluation(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches(K.linkage_evaluation(spark, folder), folder, K.LINKAGE_EVALUATION_SQL)
+
+
+def test_scores_of_clusters(spark):
+    links = spark.createDataFrame(
+        [(1, "a", 9), (2, "a", 9), (3, None, 9), (4, "a", 8), (5, None, 8), (6, "a", None), (7, "b", 7)], "item int, cluster string, known int")
+    rows = {r.known: tuple(r)[1:] for r in K.evaluate_clusters(links, ["cluster"], "known", "item").collect()}
+    assert rows == {9: (2, 1, 1, 2 / 3, 2 / 3, 2 / 3, 2), 8: (1, 2, 1, 1 / 3, 0.5, 0.4, 2)}

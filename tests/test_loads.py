@@ -1,3 +1,4 @@
+import datetime
 import random
 
 import pytest
@@ -65,3 +66,49 @@ def test_second_survey_drop_of_a_day_keeps_the_first(spark, odd, scratch):
     both = spark.read.parquet(f"{scratch}/two")
     assert both.filter("drop = 'morning'").count() == rows > 0
     assert both.filter("drop = 'evening'").count() > 0
+
+
+def test_days_come_from_one_shard_and_are_replaced(spark, scratch):
+    def land(name, users):
+        spark.createDataFrame([(n, u) for n, u in enumerate(users)], "event_id long, user_id long").write.parquet(f"{scratch}/shards/{name}")
+
+    def load():
+        missing = L.load_shards(spark, f"{scratch}/shards", f"{scratch}/events", datetime.date(2024, 3, 1), datetime.date(2024, 3, 4))
+        rows = {r.day.day: (r.source, r.rows, r.users) for r in L.shard_totals(spark, f"{scratch}/events").collect()}
+        return [day.day for day in missing], rows
+
+    land("events_20240301", [1, 2, 2])
+    land("events_intraday_20240301", [1])
+    land("events_intraday_20240302", [5, None])
+    land("events_20240229", [9])
+    land("notes", [1])
+    assert load() == ([3, 4], {1: ("final", 3, 2), 2: ("intraday", 2, 1)})
+    assert load() == ([3, 4], {1: ("final", 3, 2), 2: ("intraday", 2, 1)})
+    land("events_20240302", [5, 6, 7])
+    assert load() == ([3, 4], {1: ("final", 3, 2), 2: ("final", 3, 3)})
+
+
+def test_newest_drop_replaces_the_table(spark, scratch):
+    def land(name, ids):
+        spark.createDataFrame([(i,) for i in ids], "id int").write.parquet(f"{scratch}/drops/{name}")
+
+    def refresh():
+        L.refresh_from_latest_drop(spark, f"{scratch}/drops", "id int", f"{scratch}/table")
+
+    def stored():
+        return sorted((r.id, str(r.drop_date)) for r in spark.read.parquet(current_version(spark, f"{scratch}/table")).collect())
+
+    with pytest.raises(FileNotFoundError):
+        refresh()
+    land("places_20240501", [1, 2])
+    land("places_20231231", [3])
+    refresh()
+    assert stored() == [(1, "2024-05-01"), (2, "2024-05-01")]
+    land("places_20230101", [4])
+    refresh()
+    assert stored() == [(1, "2024-05-01"), (2, "2024-05-01")]
+    for name in ("places_20241350", "places"):
+        land(name, [5])
+        with pytest.raises(ValueError):
+            refresh()
+        assert stored() == [(1, "2024-05-01"), (2, "2024-05-01")]

@@ -15,6 +15,7 @@ CASES = [
     (R.diversify_recommendations, R.DIVERSIFY_RECOMMENDATIONS_SQL),
     (R.recommendation_list_diagnostics, R.RECOMMENDATION_LIST_DIAGNOSTICS_SQL),
     (R.similar_to_offer_set, R.SIMILAR_TO_OFFER_SET_SQL),
+    (R.personal_similar_offers, R.PERSONAL_SIMILAR_OFFERS_SQL),
 ]
 
 
