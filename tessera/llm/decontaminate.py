@@ -92,6 +92,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``."""
-    hit = keep(benchmark_passages(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_doc")).distinct())
-    return docs.join(small(hit), docs[id_col] == F.col("_doc"), "left_anti")
+    """``docs`` without the documents that hold a passage of ``benchmark``; same columns.
+    Rows with a null id or text stay."""
+    hit = keep(benchmark_passages(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("doc")).distinct())
+    return docs.join(small(hit), docs[id_col] == hit["doc"], "left_anti")

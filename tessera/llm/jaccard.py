@@ -4,7 +4,9 @@
    at most D shingles leave one of D + 1 segments alike, so equal segment
    hashes lead to every pair that can reach the required similarity. Large sets
    get fewer segments, as long as a pair at the very limit is missed less than
-   once in 10^9 cases.
+   once in 10^9 cases. Segments of sets under 64 shingles may be empty, so these
+   take their rarest shingles instead: in one order of all shingles, two sets with
+   the required overlap share one of their first ones (prefix filter).
 2. *Groups.* Documents with an equal segment gather around the least of them,
    their leader. That takes a minimum and a join, never pairs within a group.
 3. *T-occurrence search.* Each leader looks for its members in cells of bounded
@@ -12,7 +14,8 @@
    merged and counted, and the long ones are only probed (by binary search) for
    documents that can still reach the overlap, as in DivideSkip.
 4. Members that their leader did not reach search their whole group in the same
-   way. So each pair of a group is either connected already or is compared.
+   way, blocks of them against blocks of the group. So each pair of a group is
+   either connected already or is compared, and no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ from tessera.llm.store import keep, slices, small
 from tessera.operators.components import connected_components
 
 CELL_ROWS = 2000
+#: Sets with fewer shingles are found by their rarest ones.
+SMALL_SET = 64
+#: Shingles of small sets that are broadcast at most, as rows of two numbers.
+FREQUENT_SHINGLES = 500_000
 
 
 def segment_count(size: int, percent: int) -> int:
@@ -42,7 +49,8 @@ def segment_count(size: int, percent: int) -> int:
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the segments of a sorted set: for its size class (sizes from
-    2^c to 2^(c+1)), and for the next one if a similar set can lie there."""
+    2^c to 2^(c+1)), and for the next one if a similar set can lie there.
+    Classes of small sets have none."""
     size, found = len(shingles), []
     if not size:
         return np.zeros(0, np.int64)
@@ -50,13 +58,28 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
         for c in (own, own + 1) if 100 * size >= percent << (own + 1) else (own,):
+            if 2 << c <= SMALL_SET:
+                continue
             m = _segments(c, percent)
             edges = (np.arange(1, m, dtype=np.float64) * (2.0 ** 64 / m)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
             sums = total[cuts[1:]] - total[cuts[:-1]]
             salt = np.arange(m, dtype=np.uint64) + np.uint64(c << 40)
             found.append(mix(sums + mix(salt))[cuts[1:] > cuts[:-1]])
-    return np.concatenate(found).view(np.int64)
+    return np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, key): the first shingles of each small set (``node``, ``shingles``) in an
+    order that puts frequent ones last. Any two sets similar enough share a key."""
+    counts = keep(sets.select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    # No more than FREQUENT_SHINGLES can have this count; all rarer ones are in order of their hashes.
+    least = 2 + (counts.agg(F.sum("n")).first()[0] or 0) // FREQUENT_SHINGLES
+    ranked = sets.select("node", F.explode("shingles").alias("key")).join(F.broadcast(counts.filter(F.col("n") >= least)), "key", "left")
+    size = F.size("order")
+    first = ranked.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key"))).alias("order"))
+    return first.select("node", F.explode(F.slice("order", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)).alias("first")).select(
+        "node", "first.key")
 
 
 _COUNTS: dict[tuple[int, int], int] = {}
@@ -130,15 +153,22 @@ def _search_cell(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _links(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Search cells: ``tasks`` has (leader, node, asks). A node that asks goes to
-    all slices of its leader's group, the others to one each."""
-    sizes = tasks.filter(~F.col("asks")).groupBy("leader").agg(
-        F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
-    placed = tasks.join(sizes, "leader").withColumn("part", F.explode(F.when(
-        F.col("asks"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))))
+    """Search cells: ``tasks`` has (leader, node, asks). The nodes of a group that ask are
+    cut into rows, all its others into columns, and each row meets each column."""
+    def parts(rows):
+        return F.ceil(F.count_if(rows) / CELL_ROWS).cast("int")
+
+    sizes = tasks.groupBy("leader").agg(parts(F.col("asks")).alias("rows"), parts(~F.col("asks")).alias("columns")).filter(
+        "rows > 0 and columns > 0")
+
+    def block(count: str, own):
+        """The node's own part, or all parts for nodes of the other side."""
+        return F.explode(F.when(own, F.array(F.pmod(F.xxhash64("node"), F.col(count)).cast("int"))).otherwise(
+            F.sequence(F.lit(0), F.col(count) - 1)))
+
+    placed = tasks.join(sizes, "leader").withColumn("row", block("rows", F.col("asks"))).withColumn("column", block("columns", ~F.col("asks")))
     cells = max(1, tasks.count() // CELL_ROWS)
-    placed = placed.select("node", "asks", F.when(F.col("parts") > 1, F.xxhash64("leader", "part")).otherwise(
+    placed = placed.select("node", "asks", F.when(F.col("rows") * F.col("columns") > 1, F.xxhash64("leader", "row", "column")).otherwise(
         F.pmod(F.xxhash64("leader"), F.lit(cells))).alias("cell"))
     placed = keep(placed.groupBy("cell", "node").agg(F.max("asks").alias("asks")))
     return sets.join(small(placed), "node").groupBy("cell").applyInPandas(
@@ -165,14 +195,16 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4,
                 yield pd.DataFrame({
                     "node": part["node"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                    "signatures": [signatures(s, percent) for s in sets]})
+                    "signatures": [signatures(s, percent) for s in sets],
+                    "shingles": [s.view(np.int64) if len(s) < SMALL_SET else s[:0].view(np.int64) for s in sets]})
 
-    described = keep(texts.mapInPandas(describe, "node long, n_shingles long, digest binary, signatures array<long>"))
+    described = keep(texts.mapInPandas(
+        describe, "node long, n_shingles long, digest binary, signatures array<long>, shingles array<long>"))
     rows = described.select("node", "n_shingles", "digest")
     equal = keep(rows.filter("digest is not null").groupBy("digest").agg(F.min("node").alias("first")))
     copies = keep(rows.join(equal, "digest").filter("node <> first").select("node").distinct())
-    keys = described.filter("node is not null").join(small(copies), "node", "left_anti").select(
-        "node", F.explode("signatures").alias("key"))
+    single = described.filter("node is not null").join(small(copies), "node", "left_anti")
+    keys = single.select("node", F.explode("signatures").alias("key")).union(rarest_shingles(single.select("node", "shingles"), percent))
     leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
     groups = keep(keys.join(leaders.select("key", "leader"), "key").filter("node <> leader").select("leader", "node").distinct())
 
@@ -208,5 +240,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     """``docs`` with only the least id of each group of similar documents; same
     columns. Rows without an id stay."""
     groups = similar_documents(docs, percent, width, id_col, text_col)
-    copies = keep(groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct())
-    return docs.join(small(copies), docs[id_col] == F.col("_copy"), "left_anti")
+    copies = keep(groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy")).distinct())
+    return docs.join(small(copies), docs[id_col] == copies["copy"], "left_anti")

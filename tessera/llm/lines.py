@@ -2,9 +2,10 @@
 
 Lines that are nearly the same form groups, and each group keeps its first line:
 
-1. The character shingles of each distinct line (eight characters from the start
-   of each word, or from each character of scripts without spaces) give a
-   MinHash signature.
+1. The character shingles of each distinct line give a MinHash signature. They
+   hold eight characters and start at each word, within long words at each
+   character after the sixth, and at each character of scripts without spaces. So
+   every character of a line is in a shingle, also in addresses and code.
 2. Signatures are cut into bands. Lines that agree in a band are compared with
    the least and the greatest line of that band, so a band with many lines costs
    a few rows a line, not all pairs.
@@ -27,12 +28,10 @@ from tessera.operators.components import connected_components
 
 #: Eight bands of four values find a pair of similarity 0.8 in 98.5 % of cases, one of 0.9 nearly always.
 BANDS, BAND_ROWS = 8, 4
-#: Shorter lines have too few shingles to tell a near copy from chance; only equal ones are repeats.
-LEAST_CHARS = 30
 SIMILARITY = 0.8
 #: Lines on each side of a block of the second search.
 BLOCK_LINES = 500
-SHINGLE = r"(?<![\x21-\x{24F}])(?=(\S.{0,7}))"
+SHINGLE = r"(?s)(?:(?<![\x21-\x{24F}])|(?<=\S{6}))(?=(\S.{0,7}))"
 
 
 def _shingles(line: Column) -> Column:
@@ -111,13 +110,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     go, and how many of its lines are not blank; only for documents that lose lines.
 
     Of each group of lines the one with the least (id, place) stays. Lines are
-    compared without regard to case and outer blanks; those under ``LEAST_CHARS``
-    characters go only if they equal another. Blank lines stay, as do all lines of
-    rows without an id. Rows that share an id count as one document.
+    compared without regard to case and outer blanks. Blank lines stay, as do all
+    lines of rows without an id. Rows that share an id count as one document.
     """
     lines = _lines(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
     found = keep(lines.select("doc", "place", "key"))
-    groups = keep(similar_lines(lines.filter(F.length("line") >= LEAST_CHARS).select("key", "line"), similarity))
+    groups = keep(similar_lines(lines.select("key", "line"), similarity))
     grouped = found.join(small(groups), found.key == groups.node, "left").select(
         "doc", "place", F.coalesce("component", "key").alias("kind"))
     first = grouped.groupBy("kind").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -133,9 +131,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Documents with no line left but blank ones go altogether; all others stay,
     also those with null or empty texts.
     """
-    gone = keep(repeated_lines(docs, id_col, text_col).toDF("_doc", "_gone", "_compared"))
-    joined = docs.join(small(gone), docs[id_col] == F.col("_doc"), "left").filter(
-        F.col("_gone").isNull() | (F.size("_gone") < F.col("_compared")))
-    rest = F.filter(F.split(text_col, "\n"), lambda line, place: ~F.array_contains("_gone", place))
-    return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
-        F.array_join(rest, "\n"))).select(*docs.columns)
+    gone = keep(repeated_lines(docs, id_col, text_col).withColumnRenamed(id_col, "doc"))
+    repeated, text = gone["repeated"], docs[text_col]
+    joined = docs.join(small(gone), docs[id_col] == gone["doc"], "left").filter(
+        repeated.isNull() | (F.size(repeated) < gone["compared"]))
+    rest = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains(repeated, place))
+    shorter = F.when(repeated.isNull(), text).otherwise(F.array_join(rest, "\n")).alias(text_col)
+    return joined.select(*[shorter if c == text_col else docs[c] for c in docs.columns])

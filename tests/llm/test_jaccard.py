@@ -65,3 +65,23 @@ def test_missing_and_repeated_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(0, 0), (0, 4), (4, 4), (4, 4), (7, 7)]
     assert similar_documents(spark.createDataFrame([], SCHEMA).withColumn("x", F.lit(1))).count() == 0
+
+
+def test_short_near_copies_are_all_found(spark, prose, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT_SHINGLES", 1000)
+    rows = []
+    for n in range(3000):
+        text = prose(9 + n % 60)
+        rows += [(2 * n, text, "", 0), (2 * n + 1, f"{text} {prose(1)}", "", 0)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i - i % 2 for i in got} and len(got) == 6000
+
+
+def test_unlike_texts_with_a_common_passage_are_searched_in_blocks(spark, prose, monkeypatch):
+    monkeypatch.setattr(jaccard, "CELL_ROWS", 20)
+    passage, rows = prose(40), []
+    for n in range(60):
+        text = f"{passage} {prose(12)}"
+        rows += [(2 * n, text, "", 0), (2 * n + 1, f"{text} {prose(1)}", "", 0)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)

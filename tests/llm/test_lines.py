@@ -1,15 +1,16 @@
-import re
-
 from tessera.llm.lines import drop_repeated_lines, repeated_lines
 
-SCHEMA = "doc_id long, text string, key string, line int, component long"
+SCHEMA = "doc_id long, text string, repeated string, compared int, doc long"
 
 
 def shingles(line):
-    line = line.strip(" ").lower()
-    if len(line) < 30:
-        return {("whole", line)}
-    return {m[1] for m in re.finditer(r"(?<![\x21-ɏ])(?=(\S.{0,7}))", line)}
+    """Eight characters from each word's start, and from each place with six letters before it."""
+    line, found = line.strip(" ").lower(), set()
+    for i in range(len(line)):
+        starts_word = i == 0 or line[i - 1].isspace() or ord(line[i - 1]) > 0x24F
+        if not line[i].isspace() and (starts_word or (i >= 6 and not any(c.isspace() for c in line[i - 6:i]))):
+            found.add(line[i:i + 8])
+    return found
 
 
 def brute_force(rows, similarity=0.8):
@@ -81,10 +82,21 @@ def test_short_lines_count(spark, prose):
 
 def test_near_copies_among_lines_of_one_template(spark, prose):
     template, rows = prose(24).split(), []
-    for _ in range(150):
+    for _ in range(180):
         line = template[:17] + prose(7).split()
         rows += [" ".join(line), " ".join([*line[:-1], prose(1)])]
     rows = [(i, text, "", 0, 0) for i, text in enumerate(rows)]
     got = {r.doc_id: r.repeated for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     want = brute_force(rows)
     assert len(want) > 100 and len(want.keys() - got.keys()) <= 0.02 * len(want) and got.items() <= want.items()
+
+
+def test_addresses_and_code_are_told_apart(spark):
+    # Made up for the test.
+    lines = ["https://example.org/news/2024/markets-open-higher", "https://example.org/shop/cart?item=48213&size=m",
+             "https://example.org/u/4f9d2c", "        self.assertEqual(total, 12)", "        self.assertTrue(user.is_active)",
+             "        self.assertIn('name', row)", "page 12", "page 13", "Chapter one", "chapter two",
+             f"https://example.org/{'/'.join(map(str, range(40)))}/a"]
+    rows = [(n, line, "", 0, 0) for n, line in enumerate([*lines, f"{lines[-1][:-1]}b"])]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert brute_force(rows) == {len(lines): [0]} and {r.doc_id: r.text for r in kept} == dict(enumerate(lines))
