@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import date_lit, param_id, param_int, param_str, utc_date
+from tessera.functions.columns import date_lit, param_id, param_int, param_str, ts_lit, utc_date
 from tessera.sinks.files import current_version, list_folders, new_run_folder, publish, write_partitioned
 from tessera.sources.tables import SCHEMAS, Tables, read_table
 
@@ -46,14 +46,15 @@ def load_event_days(raw: DataFrame, table: str, as_of: str | None = None, days_b
     """Load the days ``as_of − days_back`` .. ``as_of`` (all days when
     ``as_of`` is None) into ``table``, replacing only those partitions.
 
-    The day filter is on the UTC date of ts, so each run recomputes whole
-    days from the log and the result does not depend on the order of runs.
+    The days are whole UTC days of ts, so the result does not depend on the order
+    of runs. They bound ts itself, before copies are removed (copies share their
+    ts), so the scan skips the rest of the log.
     """
-    typed = typed_log(raw)
     if as_of is not None:
-        day = F.col("event_date")
-        typed = typed.filter((day >= F.date_sub(date_lit(as_of), days_back)) & (day <= date_lit(as_of)))
-    write_partitioned(typed, table, ["event_date"])
+        day = datetime.datetime.fromisoformat(as_of).replace(tzinfo=datetime.timezone.utc)
+        first, end = day - datetime.timedelta(days=days_back), day + datetime.timedelta(days=1)
+        raw = raw.filter((F.col("ts") >= ts_lit(first.isoformat())) & (F.col("ts") < ts_lit(end.isoformat())))
+    write_partitioned(typed_log(raw), table, ["event_date"])
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:

@@ -8,19 +8,20 @@ when it was ingested at most ``lateness`` after its device time.
 
 Stored tables are written so that replaying a micro-batch after a failure
 changes nothing: ingestion inserts only event ids not stored yet, counts
-replace the date partitions a batch touched, and session output is written
-to a folder named by the batch id.
+replace whole date partitions, and session output is written to a folder named
+by the batch id. Files may overlap in ingestion time and arrive in any order:
+copies are recognised by stored event ids, never by a watermark.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.columns import param_id, utc_date
+from tessera.operators.sessions import session_numbers
 from tessera.sinks.files import path_exists
 from tessera.sources.tables import SCHEMAS
 
@@ -97,141 +98,144 @@ def rejected_rows(spark: SparkSession, store: str) -> int:
 
 # --- daily_offer_consultations_stream ----------------------------------------
 
+CONSULTATIONS = "event_id bigint, event_date date, offer_id bigint, user_id bigint"
+COUNTS = ("event_date date, offer_id bigint, subcategory string, venue_id bigint, "
+          "consultations bigint, consulting_users bigint")
+
+
+def _publish_counts(spark: SparkSession, offers: DataFrame, store: str, counts: str,
+                    first: datetime.date | None, end: datetime.date | None) -> None:
+    """Count the stored consultations of the days from ``first`` up to, not including,
+    ``end`` (None: no bound) and replace those days of ``counts``."""
+    rows = spark.read.schema(CONSULTATIONS).parquet(store)
+    if first is not None:
+        rows = rows.filter(F.col("event_date") >= F.lit(first))
+    if end is not None:
+        rows = rows.filter(F.col("event_date") < F.lit(end))
+    (
+        rows.groupBy("event_date", "offer_id")
+        .agg(F.count("*").alias("consultations"), F.count_distinct("user_id").alias("consulting_users"))
+        .join(offers.select("offer_id", "subcategory", "venue_id"), "offer_id", "left")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(counts)
+    )
+
+
+def _open_from(spark: SparkSession, store: str, before: int | None = None) -> datetime.date | None:
+    """First day that was still open after the batches before ``before`` (None: after all)."""
+    if not path_exists(spark, f"{store}/_progress"):
+        return None
+    known = spark.read.schema("open_from date, batch bigint").parquet(f"{store}/_progress")
+    if before is not None:
+        known = known.filter(F.col("batch") < before)
+    return known.agg(F.max("open_from")).first()[0]
+
 
 def consultation_counts_stream(spark: SparkSession, source: str, offers: DataFrame, store: str,
                                counts: str, checkpoint: str, lateness_days: int = 3,
                                files_per_trigger: int = 1) -> None:
-    """Daily consultations per offer, maintained incrementally.
-
-    Each batch inserts its new consultations into a compact store keyed by
-    event id, then recomputes the counts of exactly the days it touched from
-    that store and replaces those day partitions of ``counts``. A day is
-    final once the newest ingestion time is more than ``lateness_days``
-    past it; until then later batches may still replace it.
+    """Daily consultations per offer, published once a day is closed.
+
+    Each batch inserts its new consultations into a compact store keyed by event
+    id. A day is closed when the newest ingestion time is ``lateness_days`` past
+    its end, as later rows of it are rejected. Days that a batch closes are
+    counted from the store and written to ``counts``, a partition a day. If a
+    file arrives out of order with rows of a closed day, the day is counted
+    again. :func:`close_counts` publishes the open days of a log that has ended.
     """
-    dims = offers.select("offer_id", "subcategory", "venue_id")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        ok = accepted(batch, lateness_days).withColumn("event_date", utc_date("ts"))
         rows = (
-            accepted(batch, lateness_days)
-            .filter(F.col("name") == "consult_offer")
-            .select("event_id", utc_date("ts").alias("event_date"), param_id("offer_id").alias("offer_id"), "user_id")
+            ok.filter(F.col("name") == "consult_offer")
+            .select("event_id", "event_date", param_id("offer_id").alias("offer_id"), "user_id")
             .filter(F.col("offer_id").isNotNull())
         )
         _insert_new(spark, rows, store, "event_id", "event_date")
-        touched = rows.select("event_date").distinct()
-        fresh = (
-            spark.read.schema(rows.schema).parquet(store).join(touched, "event_date", "left_semi")
-            .groupBy("event_date", "offer_id")
-            .agg(F.count("*").alias("consultations"), F.count_distinct("user_id").alias("consulting_users"))
-            .join(dims, "offer_id", "left")
-        )
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(counts)
+        settled = F.col("ingested_at") - F.make_interval(days=F.lit(lateness_days))
+        first, reached = ok.agg(F.min("event_date"), F.max(utc_date(settled))).first()
+        if reached is None:
+            return
+        before = _open_from(spark, store, batch_id)
+        end = max(reached, before or reached)
+        _publish_counts(spark, offers, store, counts, min(first, before or first), end)
+        spark.range(1).select(F.lit(end).alias("open_from")).write.mode("overwrite").parquet(
+            f"{store}/_progress/batch={batch_id}")
 
     _run(log_stream(spark, source, files_per_trigger).writeStream.foreachBatch(update), checkpoint)
 
 
+def close_counts(spark: SparkSession, offers: DataFrame, store: str, counts: str) -> None:
+    """Publish the days still open, for a log that gets no more rows."""
+    _publish_counts(spark, offers, store, counts, _open_from(spark, store), None)
+
+
+def read_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """The published days, one row per day and offer."""
+    return spark.read.schema(COUNTS).parquet(counts)
+
+
 # --- sessions_stream ---------------------------------------------------------
 
-MICROS_PER_MINUTE = 60_000_000
-SESSION_OUT = "user_id bigint, kind string, session_start timestamp, session_end timestamp, events bigint"
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-
-
-def merge_intervals(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap: int):
-    """Merge (start, end, count) intervals whose distance is at most ``gap``."""
-    order = np.lexsort((ends, starts))
-    out_s, out_e, out_c = [], [], []
-    for i in order:
-        if out_s and starts[i] - out_e[-1] <= gap:
-            out_e[-1] = max(out_e[-1], ends[i])
-            out_c[-1] += counts[i]
-        else:
-            out_s.append(starts[i]); out_e.append(ends[i]); out_c.append(counts[i])
-    return np.array(out_s, dtype="int64"), np.array(out_e, dtype="int64"), np.array(out_c, dtype="int64")
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.values.astype("datetime64[us]").astype("int64")
-
-
-def _stamp(micros: np.ndarray) -> pd.Series:
-    return pd.Series(micros.astype("datetime64[us]"))
-
-
-def session_updates(gap_minutes: int = 30, lateness_days: int = 3):
-    """State function for one user: merge new events into the open sessions,
-    emit those no accepted row can still reach as 'closed', and report the
-    remaining open ones as a snapshot ('open' rows and one 'mark' row)."""
-    gap = gap_minutes * MICROS_PER_MINUTE
-    reach = gap + lateness_days * 24 * 60 * MICROS_PER_MINUTE
-
-    def step(key, frames, state):
-        (user_id,) = key
-        if state.exists:
-            s, e, c = (np.array(v, dtype="int64") for v in state.get)
-        else:
-            s = e = c = np.array([], dtype="int64")
-        if not state.hasTimedOut:
-            for pdf in frames:
-                ts = _micros(pdf["ts"])
-                s, e, c = np.concatenate([s, ts]), np.concatenate([e, ts]), np.concatenate([c, np.ones(len(ts), "int64")])
-        s, e, c = merge_intervals(s, e, c, gap)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        closed = e + reach < watermark
-        kinds = np.where(closed, "closed", "open")
-        out = pd.DataFrame({
-            "user_id": np.full(len(s) + 1, user_id, dtype="int64"),
-            "kind": np.append(kinds, "mark"),
-            "session_start": _stamp(np.append(s, 0)),
-            "session_end": _stamp(np.append(e, 0)),
-            "events": np.append(c, 0),
-        })
-        out.loc[out["kind"] == "mark", ["session_start", "session_end"]] = pd.NaT
-        keep = ~closed
-        if keep.any():
-            state.update((s[keep].tolist(), e[keep].tolist(), c[keep].tolist()))
-            state.setTimeoutTimestamp(int((e[keep].min() + reach) // 1000) + 1)
-        else:
-            state.remove()
-        yield out
-
-    return step
+SESSION_EVENTS = "event_id bigint, user_id bigint, ts timestamp, event_date date"
+SPANS = "user_id bigint, session_start timestamp, session_end timestamp, events bigint"
+
+
+def _first_seen(spark: SparkSession, rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """Rows of a batch whose event id no earlier batch has stored.
+
+    They are stored under the batch's own folder, which a replay replaces, so a
+    batch that failed half-way doesn't take its own rows for copies.
+    """
+    rows = rows.dropDuplicates(["event_id"])
+    if path_exists(spark, store):
+        earlier = spark.read.schema(f"{SESSION_EVENTS}, batch bigint").parquet(store).filter(F.col("batch") < batch_id)
+        touched = rows.select("event_date").distinct()
+        earlier = earlier.select("event_date", "event_id").join(touched, "event_date", "left_semi")
+        rows = rows.join(earlier, ["event_date", "event_id"], "left_anti")
+    own = f"{store}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy("event_date").parquet(own)
+    return spark.read.schema(SESSION_EVENTS).parquet(own)
 
 
 def sessions_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                     gap_minutes: int = 30, lateness_days: int = 3, files_per_trigger: int = 1) -> None:
-    """Sessions of logged-in users kept in streaming state per user.
-
-    Open sessions are intervals in the state of their user; a late event
-    extends or bridges them. The watermark follows ingestion time: since an
-    accepted row is at most ``lateness_days`` older than its ingestion, a
-    session ending more than gap + lateness before the watermark can no
-    longer change and is emitted once as closed. Each batch also writes the
-    open sessions of the users it touched, so a reader sees every session.
+    """Sessions of logged-in users, kept as the spans each batch adds.
+
+    A batch cuts its new events into sessions, which stays balanced when one
+    account sends a large share of the log, and writes them as spans (start, end,
+    number of events). Spans of different batches that lie at most ``gap_minutes``
+    apart are one session; :func:`read_sessions` joins them. Joining doesn't depend
+    on order, so any cut of the log into files and batches gives the same sessions.
     """
-    events = (
-        accepted(log_stream(spark, source, files_per_trigger), lateness_days)
-        .filter(F.col("user_id").isNotNull())
-        .select("event_id", "user_id", "ts", "ingested_at")
-        .withWatermark("ingested_at", "0 seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    sessions = events.groupBy("user_id").applyInPandasWithState(
-        session_updates(gap_minutes, lateness_days), SESSION_OUT, SESSION_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        rows = accepted(batch, lateness_days).filter(F.col("user_id").isNotNull()).select(
+            "event_id", "user_id", "ts", utc_date("ts").alias("event_date"))
+        new = _first_seen(spark, rows, f"{table}/events", batch_id)
+        spans = session_numbers(new, gap_minutes=gap_minutes, whole_minutes=False).groupBy(
+            "user_id", "session_number").agg(
+            F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("events"))
+        spans.drop("session_number").write.mode("overwrite").parquet(f"{table}/spans/batch={batch_id}")
+
+    _run(log_stream(spark, source, files_per_trigger).writeStream.foreachBatch(write), checkpoint)
 
-    _run(sessions.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
+def read_sessions(spark: SparkSession, table: str, gap_minutes: int = 30) -> DataFrame:
+    """All sessions so far: (user_id, session_start, session_end, events).
 
-def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Closed sessions plus each user's latest open snapshot."""
-    rows = spark.read.parquet(table)
-    latest = rows.filter(F.col("kind") != "closed").groupBy("user_id").agg(F.max("batch").alias("batch"))
-    opened = rows.filter(F.col("kind") == "open").join(latest, ["user_id", "batch"], "left_semi")
-    return rows.filter(F.col("kind") == "closed").unionByName(opened).select(
-        "user_id", "session_start", "session_end", "events")
+    The window holds the spans of one user. Those of a batch lie more than the gap
+    apart, so their number is bounded by the time they cover, not by the events.
+    """
+    spans = spark.read.schema(SPANS).parquet(f"{table}/spans")
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("session_start") > F.col("reached") + F.make_interval(mins=F.lit(gap_minutes))
+    return (
+        spans.withColumn("reached", reached)
+        .withColumn("session", F.count_if(F.col("reached").isNull() | opens).over(
+            order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("events").alias("events"))
+        .drop("session")
+    )
