@@ -491,6 +491,57 @@ FROM a
 """
 
 
+# --- survey_ratings_profile -------------------------------------------------
+
+
+def survey_ratings_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each satisfaction rating with the respondent's latest credit, bookings so far
+    and tenure on the day of the answer.
+
+    Bookings and credits are first reduced to one row per user and day. The window
+    over a user then holds days, not events, however much that user books.
+    """
+    t = Tables(spark, folder)
+    answers = t.survey_answers.filter("survey_kind = 'nps'").select(
+        F.trim("user_id").try_cast("bigint").alias("user_id"), utc_date("submitted_at").alias("response_date"), "rating")
+    credit = F.struct("created", "deposit_id", "kind", "amount")
+    booked = t.bookings.select("user_id", utc_date("created").alias("response_date"), F.lit(1).alias("booking"))
+    granted = t.deposits.select("user_id", utc_date("created").alias("response_date"), credit.alias("credit"))
+    asked = answers.select("user_id", "response_date")
+    days = (
+        asked.unionByName(booked, allowMissingColumns=True).unionByName(granted, allowMissingColumns=True)
+        .dropna(subset=["user_id", "response_date"])
+        .groupBy("user_id", "response_date").agg(F.sum("booking").alias("booking"), F.max("credit").alias("credit"))
+    )
+    so_far = Window.partitionBy("user_id").orderBy("response_date").rowsBetween(Window.unboundedPreceding, 0)
+    profile = days.select("user_id", "response_date", F.sum("booking").over(so_far).alias("total_bookings"),
+                          F.max("credit").over(so_far).alias("credit"))
+    return (
+        answers.join(t.users.select("user_id", "created_at", "department"), "user_id")
+        .join(profile, ["user_id", "response_date"], "left")
+        .select("user_id", "response_date", "rating", F.col("credit.kind").alias("deposit_kind"),
+                F.col("credit.amount").alias("deposit_amount"), "total_bookings",
+                F.date_diff("response_date", utc_date("created_at")).alias("tenure_days"), "department")
+    )
+
+
+SURVEY_RATINGS_PROFILE_SQL = """
+WITH a AS (
+  SELECT TRY_CAST(trim(user_id) AS BIGINT) AS user_id, CAST(timezone('UTC', submitted_at) AS DATE) AS response_date, rating
+  FROM survey_answers WHERE survey_kind = 'nps'
+)
+SELECT a.user_id, a.response_date, a.rating,
+  (SELECT arg_max(struct_pack(k := d.kind), (d.created, d.deposit_id)) FROM deposits d
+   WHERE d.user_id = a.user_id AND CAST(timezone('UTC', d.created) AS DATE) <= a.response_date).k AS deposit_kind,
+  (SELECT arg_max(struct_pack(m := d.amount), (d.created, d.deposit_id)) FROM deposits d
+   WHERE d.user_id = a.user_id AND CAST(timezone('UTC', d.created) AS DATE) <= a.response_date).m AS deposit_amount,
+  (SELECT nullif(count(*), 0) FROM bookings b
+   WHERE b.user_id = a.user_id AND CAST(timezone('UTC', b.created) AS DATE) <= a.response_date) AS total_bookings,
+  CAST(a.response_date - CAST(timezone('UTC', u.created_at) AS DATE) AS INTEGER) AS tenure_days, u.department
+FROM a JOIN users u USING (user_id)
+"""
+
+
 # --- cohort_outcomes ------------------------------------------------------
 
 

@@ -116,6 +116,54 @@ GROUP BY days.day
 """
 
 
+# --- month_end_catalogue ----------------------------------------------------
+
+
+def on_last_observed_days(history: DataFrame) -> DataFrame:
+    """Versions valid on the last observed day of a month, once for each such day
+    (``measured_on``). A day is observed if any version starts on it.
+
+    The days are one row, a date a month, so each version picks its own without a
+    range join.
+    """
+    started = history.select(utc_date("valid_from").alias("day")).filter(F.col("day").isNotNull())
+    ends = started.groupBy(F.trunc("day", "month")).agg(F.max("day").alias("day"))
+    calendar = ends.agg(F.sort_array(F.collect_list("day")).alias("_ends"), F.max("day").alias("_last"))
+    midnight = F.from_utc_timestamp(utc_date("valid_to").cast("timestamp"), F.current_timezone())
+    last_valid = F.when(F.col("valid_to").isNull(), F.col("_last")).when(
+        F.col("valid_to") == midnight, F.date_sub(utc_date("valid_to"), 1)).otherwise(utc_date("valid_to"))
+    dated = history.crossJoin(F.broadcast(calendar)).withColumn("_from", utc_date("valid_from")).withColumn("_to", last_valid)
+    met = F.filter("_ends", lambda day: (day >= F.col("_from")) & (day <= F.col("_to")))
+    return dated.withColumn("measured_on", F.explode(met)).drop("_ends", "_last", "_from", "_to")
+
+
+def month_end_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookable offers and their venues per department and category, measured on the
+    last observed day of each month."""
+    t = Tables(spark, folder)
+    history = versions(t.offer_snapshots).select("offer_id", "validation", "is_active", "valid_from", "valid_to")
+    valid = bookable_versions(on_last_observed_days(history)).select("measured_on", "offer_id").distinct()
+    return (
+        valid.join(t.offers.select("offer_id", "venue_id", "category"), "offer_id")
+        .join(t.venues.select("venue_id", "department"), "venue_id")
+        .groupBy(F.trunc("measured_on", "month").alias("month"), "department", "category", "measured_on")
+        .agg(F.count_distinct("offer_id").alias("offers"), F.count_distinct("venue_id").alias("venues"))
+    )
+
+
+MONTH_END_CATALOGUE_SQL = """
+WITH observed AS (SELECT DISTINCT CAST(timezone('UTC', valid_from) AS DATE) AS day FROM offer_snapshots),
+ends AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, max(day) AS measured_on FROM observed WHERE day IS NOT NULL GROUP BY 1)
+SELECT e.month, v.department, o.category, e.measured_on, count(DISTINCT o.offer_id) AS offers, count(DISTINCT v.venue_id) AS venues
+FROM ends e JOIN offer_snapshots h
+  ON h.valid_from < timezone('UTC', e.measured_on + INTERVAL 1 DAY)
+ AND (h.valid_to IS NULL OR h.valid_to > timezone('UTC', CAST(e.measured_on AS TIMESTAMP)))
+JOIN offers o USING (offer_id) JOIN venues v ON v.venue_id = o.venue_id
+WHERE h.is_active AND h.validation = 'APPROVED'
+GROUP BY ALL
+"""
+
+
 # --- offer_validation_spells ----------------------------------------------
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import amount, completed_years, ts_lit, utc_date, utc_month
+from tessera.functions.columns import amount, completed_years, date_lit, ts_lit, utc_date, utc_month
 from tessera.plans.catalogue import bookable_stock
 from tessera.sinks.files import current_version, new_run_folder, publish, write_partitioned
 from tessera.sources.tables import Tables
@@ -78,6 +78,38 @@ LEFT JOIN venues v ON v.venue_id = o.venue_id
 """
 
 
+# --- booking_mart_daily_partitions ------------------------------------------
+
+
+def refresh_booking_days(mart: DataFrame, table: str, day: str | None = None, days_back: int = 3) -> None:
+    """Store the fact a partition a day: all days, or ``day`` and the ``days_back`` before it.
+
+    A run replaces exactly the days of its window for which ``mart`` has rows. Other
+    days keep what is stored, also one in the window whose bookings are gone. Ranks
+    come with ``mart``, so they count the bookings of every day.
+    """
+    dated = mart.withColumn("booking_date", utc_date("created"))
+    if day is not None:
+        dated = dated.filter(F.col("booking_date").between(F.date_sub(date_lit(day), days_back), date_lit(day)))
+    write_partitioned(dated, table, ["booking_date"])
+
+
+def booking_mart_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after a first load and two runs for the last day of 2024."""
+    table = f"{new_run_folder(spark, 'booking_days')}/bookings"
+    mart = booking_mart(Tables(spark, folder))
+    for day in (None, "2024-12-31", "2024-12-31"):
+        refresh_booking_days(mart, table, day)
+    first, *others = BOOKING_MART_COLUMNS
+    return spark.read.parquet(table).select(first, "booking_date", *others)
+
+
+BOOKING_MART_DAILY_PARTITIONS_SQL = f"""
+SELECT booking_id, CAST(timezone('UTC', created) AS DATE) AS booking_date, * EXCLUDE (booking_id)
+FROM ({BOOKING_MART_BUILD_SQL.strip()})
+"""
+
+
 # --- recommendable_offers_publish -----------------------------------------
 
 

@@ -82,11 +82,20 @@ def publish(spark: SparkSession, df: DataFrame, table_root: str, fmt: str = "par
     at that single step. Older versions stay for rollback and retention.
     Returns the published folder.
     """
-    token = uuid.uuid4().hex[:12]
-    staging = f"{table_root}/_staging-{token}"
+    return release(spark, stage(df, table_root, fmt, partition_by), table_root)
+
+
+def stage(df: DataFrame, table_root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write a new version of a table where readers don't see it, and return its folder."""
+    staging = f"{table_root}/_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).partitionBy(*(partition_by or [])).save(staging)
+    return staging
+
+
+def release(spark: SparkSession, staging: str, table_root: str) -> str:
+    """Make a staged version the current one."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{table_root}/v-{stamp}-{token}"
+    version = f"{table_root}/v-{stamp}-{staging.rpartition('-')[2]}"
     rename(spark, staging, version)
     return version
 

@@ -25,6 +25,7 @@ CASES = [
     (B.user_credit_usage, B.USER_CREDIT_USAGE_SQL),
     (B.classify_deposits, B.CLASSIFY_DEPOSITS_SQL),
     (B.survey_with_latest_booking, B.SURVEY_WITH_LATEST_BOOKING_SQL),
+    (B.survey_ratings_profile, B.SURVEY_RATINGS_PROFILE_SQL),
     (B.cohort_outcomes, B.COHORT_OUTCOMES_SQL),
     (B.user_age_tenure, B.USER_AGE_TENURE_SQL),
     (B.survey_quota_sample, B.SURVEY_QUOTA_SAMPLE_SQL),

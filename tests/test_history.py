@@ -8,6 +8,7 @@ from tests.oracle import assert_matches
 CASES = [
     (H.current_and_removed_offers, H.CURRENT_AND_REMOVED_OFFERS_SQL),
     (H.daily_bookable_offers_history, H.DAILY_BOOKABLE_OFFERS_HISTORY_SQL),
+    (H.month_end_catalogue, H.MONTH_END_CATALOGUE_SQL),
     (H.offer_validation_spells, H.OFFER_VALIDATION_SPELLS_SQL),
     (H.offer_discoverability, H.OFFER_DISCOVERABILITY_SQL),
     (H.partner_activity, H.PARTNER_ACTIVITY_SQL),

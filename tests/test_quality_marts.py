@@ -12,6 +12,7 @@ CASES = [
     (Q.cardinality_check, Q.CARDINALITY_CHECK_SQL),
     (Q.birth_date_check, Q.BIRTH_DATE_CHECK_SQL),
     (M.booking_mart_build, M.BOOKING_MART_BUILD_SQL),
+    (M.booking_mart_daily_partitions, M.BOOKING_MART_DAILY_PARTITIONS_SQL),
     (M.recommendable_offers_publish, M.RECOMMENDABLE_OFFERS_PUBLISH_SQL),
     (M.pseudonymized_export, M.PSEUDONYMIZED_EXPORT_SQL),
     (C.offer_vectors_upsert, C.OFFER_VECTORS_UPSERT_SQL),
@@ -82,3 +83,17 @@ def test_offer_embedding_refresh_runs(spark, odd):
     out = C.offer_embedding_refresh(spark, odd).toPandas()
     assert out.offer_id.is_unique
     assert out[out.updated].vector.map(len).eq(32).all()
+
+
+def test_booking_days_outside_the_window_or_without_rows_stay(spark, scratch):
+    def mart(*rows):
+        return spark.createDataFrame(rows, "booking_id bigint, created string, status string").withColumn(
+            "created", F.to_timestamp("created"))
+
+    first = [(1, "2024-12-20 10:00:00", "old"), (2, "2024-12-29 10:00:00", "old"), (3, "2024-12-31 10:00:00", "old")]
+    M.refresh_booking_days(mart(*first), f"{scratch}/days")
+    changed = mart((1, "2024-12-20 10:00:00", "new"), (3, "2024-12-31 10:00:00", "new"))
+    for _ in range(2):
+        M.refresh_booking_days(changed, f"{scratch}/days", "2024-12-31")
+    got = {r.booking_id: r.status for r in spark.read.parquet(f"{scratch}/days").collect()}
+    assert got == {1: "old", 2: "old", 3: "new"} and spark.read.parquet(f"{scratch}/days").count() == 3
