@@ -477,25 +477,23 @@ GROUP BY 1, 2
 
 # --- search_category_hits -------------------------------------------------
 
-MAX_DICTIONARY_TERMS = 10_000
-
-
 def mark_dictionary_hits(searches: DataFrame, terms: DataFrame, text: str = "query_key") -> DataFrame:
-    """Flag rows whose ``text`` contains any dictionary term; keep the least one.
+    """Flag rows whose ``text`` contains any ``term``; keep the least one.
 
-    The dictionary (a taxonomy: tens of terms) is read once, its size checked
-    against ``MAX_DICTIONARY_TERMS`` before anything is collected, and it is
-    inlined as a literal array, so the test runs inside generated code on
-    every executor without a join.
+    Each distinct text is cut at every letter into pieces as long as the shortest
+    term, which meet the terms that start so. Only those are compared in full, so a
+    dictionary of any size is joined, never collected.
     """
-    size = terms.count()
-    if size > MAX_DICTIONARY_TERMS:
-        raise ValueError(f"dictionary of {size} terms is too large to inline")
-    words = sorted(r[0] for r in terms.collect())
-    dictionary = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    hits = F.filter(dictionary, lambda term: F.col(text).contains(term))
-    return searches.withColumn("matched", F.coalesce(F.size(hits) > 0, F.lit(False))).withColumn(
-        "first_term", F.array_min(hits))
+    width = F.lit(terms.agg(F.min(F.length("term"))).first()[0] or 0)
+    starts = terms.select("term", F.left("term", width).alias("_start"))
+    places = F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))
+    pieces = F.array_distinct(F.transform(places, lambda place: F.substr(F.col(text), place, width)))
+    found = (
+        searches.select(text).distinct().withColumn("_start", F.explode(pieces))
+        .join(starts, "_start").filter(F.col(text).contains(F.col("term")))
+        .groupBy(text).agg(F.min("term").alias("first_term"))
+    )
+    return searches.join(found, text, "left").withColumn("matched", F.col("first_term").isNotNull())
 
 
 def search_category_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,13 @@ def test_users_first_seen_after_the_last_week_have_no_state(spark):
 def test_filters_reach_the_scan_of_the_log(spark, sf001):
     plan = E.video_module_completion(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(name," in plan or "In(name," in plan
+
+
+def test_large_dictionaries_are_matched_in_full(spark):
+    terms = [f"{n:05d}x" for n in range(12_000)] + ["jazz", "jazz club", "été"]
+    texts = ["a jazz club", "00042x and 11999x", "0004", "", None, "l'été", "jaz", "a jazz club", "12000x"]
+    want = [min((t for t in terms if t in (text or "")), default=None) for text in texts]
+    got = E.mark_dictionary_hits(
+        spark.createDataFrame(list(enumerate(texts)), "event_id int, query_key string"),
+        spark.createDataFrame([(t,) for t in terms], "term string"))
+    assert [(r.first_term, r.matched) for r in got.orderBy("event_id").collect()] == [(w, w is not None) for w in want]
