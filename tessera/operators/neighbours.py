@@ -156,24 +156,29 @@ def top_k_within(queries: DataFrame, candidates: DataFrame, k: int, exclude_self
                  block_rows: int = 4096) -> DataFrame:
     """k best candidates per query among candidates of the same ``cell``.
 
-    A query row may appear under several cells (probing). Cells holding more
-    than ``block_rows`` candidates are cut into sub-blocks and the query
-    visits each, so one crowded cell never lands in one task; the per-cell
-    size table has one row per cell and is broadcast.
+    A query row may appear under several cells (probing). Both sides of a
+    cell are cut into blocks of about ``block_rows`` rows, and each pair of
+    blocks is one group, so a crowded cell never lands in one task. The table
+    of cell sizes can have as many rows as the queries, so Spark picks its join.
     """
     queries, candidates = _fresh(queries), _fresh(candidates)
-    sizes = candidates.groupBy("cell").count()
-    subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("count") / block_rows)).cast("int").alias("subs"))
-    c = candidates.join(F.broadcast(subs), "cell").withColumn("sub", F.pmod(F.xxhash64("cid"), F.col("subs"))).drop("subs")
-    q = (
-        queries.join(F.broadcast(subs), "cell")
-        .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1))).drop("subs")
-    )
-    cols_q = ["cell", "sub", "qid", "unit"] + [x for x in ("k", "grp") if x in queries.columns]
-    cols_c = ["cell", "sub", "cid", "unit"] + (["grp"] if "grp" in candidates.columns else [])
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    cells = blocks(queries, "q_blocks").join(blocks(candidates, "c_blocks"), "cell")
+
+    def placed(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return df.join(cells, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_blocks"))).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+
+    q, c = placed(queries, "qid", "q", "c"), placed(candidates, "cid", "c", "q")
+    cols_q = ["cell", "q", "c", "qid", "unit"] + [x for x in ("k", "grp") if x in queries.columns]
+    cols_c = ["cell", "q", "c", "cid", "unit"] + (["grp"] if "grp" in candidates.columns else [])
     pairs = (
-        q.select(*cols_q).groupBy("cell", "sub")
-        .cogroup(c.select(*cols_c).groupBy("cell", "sub"))
+        q.select(*cols_q).groupBy("cell", "q", "c")
+        .cogroup(c.select(*cols_c).groupBy("cell", "q", "c"))
         .applyInPandas(_block_scorer(k, exclude_self), PAIR_SCHEMA)
     )
     return _keep_best(pairs, k)

@@ -74,37 +74,41 @@ SELECT *, CASE WHEN ds < DATE '2024-10-01' THEN 'train' WHEN ds <= DATE '2024-11
 # --- booking_forecast ---------------------------------------------------------
 
 
-def _profiles(train: pd.DataFrame, future: pd.Series) -> dict[str, np.ndarray]:
-    """Candidate forecasts from recent history: the last week repeated,
-    weekday medians and means, and the overall median, over 4, 8 and 13
-    weeks."""
-    last = train.tail(7)
-    out = {"last_week": future.dt.weekday.map(dict(zip(last["ds"].dt.weekday, last["y"]))).to_numpy(float)}
-    for weeks in (4, 8, 13):
-        recent = train[train["ds"] > train["ds"].max() - pd.Timedelta(days=7 * weeks)]
-        by_day = recent.groupby(recent["ds"].dt.weekday)["y"]
-        out[f"weekday_median_{weeks}"] = future.dt.weekday.map(by_day.median()).to_numpy(float)
-        out[f"weekday_mean_{weeks}"] = future.dt.weekday.map(by_day.mean()).to_numpy(float)
-        out[f"median_{weeks}"] = np.full(len(future), recent["y"].median(), dtype=float)
-    return out
+def _calendar(days: pd.Series, start: pd.Timestamp, length: int) -> np.ndarray:
+    """One row per day: a constant, the seven weekdays, and the time since
+    ``start`` in units of the training period."""
+    weekdays = days.dt.weekday.to_numpy()[:, None] == np.arange(7)
+    trend = (days - start).dt.days.to_numpy() / length
+    return np.column_stack([np.ones(len(days)), weekdays, trend]).astype(float)
+
+
+def _least_absolute(x: np.ndarray, y: np.ndarray, shrink: float = 1.0, rounds: int = 60) -> np.ndarray:
+    """Coefficients with the least sum of absolute errors, by reweighted least
+    squares. All but the constant are drawn towards zero by ``shrink``, as
+    strongly as that many average days would."""
+    scale = np.abs(y - np.median(y)).mean() or 1.0
+    penalty = np.diag([1e-9] + [shrink] * (x.shape[1] - 1))
+    weights = np.ones(len(y))
+    for _ in range(rounds):
+        found = np.linalg.solve(x.T @ (x * weights[:, None]) + penalty, x.T @ (weights * y))
+        weights = 1 / np.maximum(np.abs(y - x @ found) / scale, 1e-3)
+    return found
 
 
 def fit_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Median of the candidate profiles, day by day.
+    """Level, linear trend and weekdays fitted to the whole training series.
 
-    Daily spend per category is spiky with many empty days, so robust
-    location estimates win on absolute error, and the median across
-    profiles of different memory keeps the weekly pattern where it is
-    stable and falls back to the level where it is noise.
+    Daily spend is spiky with many empty days, so the fit takes absolute
+    errors: single large days don't move it. Spend is never below zero.
     """
     pdf = pdf.assign(ds=pd.to_datetime(pdf["ds"])).sort_values("ds")
     train = pdf[pdf["split"] == "train"]
     future = pdf[pdf["split"] != "train"]
     if train.empty or future.empty:
         return pd.DataFrame({"category": [], "ds": [], "yhat": []})
-    profiles = np.vstack(list(_profiles(train, future["ds"]).values()))
-    yhat = np.nanmedian(profiles, axis=0)
-    yhat = np.where(np.isnan(yhat), train["y"].median(), yhat)
+    start, length = train["ds"].iloc[0], len(train)
+    found = _least_absolute(_calendar(train["ds"], start, length), train["y"].to_numpy(float))
+    yhat = np.maximum(_calendar(future["ds"], start, length) @ found, 0.0)
     return pd.DataFrame({"category": future["category"].to_numpy(), "ds": future["ds"].dt.date.to_numpy(), "yhat": yhat})
 
 

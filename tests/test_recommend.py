@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,19 @@ def test_cooccurrence_bruteforce_with_hot_user(spark):
             for r, p in enumerate(best, 1):
                 want[(a, r)] = p
         assert got == want, (max_heavy, min_degree)
+
+
+@pytest.mark.parametrize("block_rows", [7, 4096])
+def test_search_within_cells_matches_brute_force(spark, block_rows):
+    from tessera.operators.neighbours import top_k_within
+    rng = np.random.default_rng(5)
+    # made up: cell 0 holds most rows, cell 3 has queries only, cell 4 candidates only
+    asked = [(int(c), i, rng.normal(size=4).tolist()) for i, c in enumerate([0] * 40 + [1] * 5 + [2] + [3] * 3)]
+    held = [(int(c), 20 + i, rng.normal(size=4).tolist()) for i, c in enumerate([0] * 50 + [1] * 2 + [2] * 9 + [4] * 8)]
+    got = top_k_within(spark.createDataFrame(asked, "cell long, qid long, unit array<double>"),
+                       spark.createDataFrame(held, "cell long, cid long, unit array<double>"), 3, block_rows=block_rows)
+    want = set()
+    for cell, qid, q in asked:
+        scored = sorted((-float(np.dot(q, v)), cid) for other, cid, v in held if other == cell and cid != qid)
+        want |= {(qid, cid, rank) for rank, (_, cid) in enumerate(scored[:3], 1)}
+    assert {(r.qid, r.cid, r["rank"]) for r in got.collect()} == want
