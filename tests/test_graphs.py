@@ -1,3 +1,7 @@
+import itertools
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +85,30 @@ def test_walk_embeddings_cover_graph_offers(spark, request, which):
     offers = {r.src for r in G.metadata_graph(spark, folder).filter("src_type = 'offer'").collect()}
     assert set(got.offer_id.astype(str)) == offers
     assert got.vector.map(len).eq(32).all()
+    # offers of one artist lie closer together than offers drawn at random
+    unit = {r.offer_id: np.array(r.vector) / np.linalg.norm(r.vector) for r in got.itertuples()}
+    edges = G.metadata_graph(spark, folder).filter("src_type = 'offer' AND dst_type = 'artist'").toPandas()
+    same = [unit[int(a)] @ unit[int(b)] for _, own in edges.groupby("dst") for a, b in zip(own.src, own.src[1:])]
+    rng = np.random.default_rng(0)
+    drawn = [unit[a] @ unit[b] for a, b in rng.choice(list(unit), (2000, 2))]
+    assert np.mean(same) > np.mean(drawn) + 0.2, (np.mean(same), np.mean(drawn))
+
+
+def test_walk_contexts_match_brute_force(spark):
+    # made-up walks; the last one never leaves its start
+    paths = [["a", "b", "a", "c"], ["c", "b", "d", "b", "e", "a"], ["f"]]
+    want = Counter()
+    for path in paths:
+        for i, j in itertools.permutations(range(len(path)), 2):
+            if abs(i - j) <= 2 and path[i] != path[j]:
+                want[path[i], path[j]] += 1
+    got = G.walk_contexts(spark.createDataFrame([(p,) for p in paths], "path array<string>"), 2)
+    assert {(r.node, r.context): r.met for r in got.collect()} == want
+
+
+def test_nodes_are_numbered_without_gaps(spark):
+    got = G.numbered(spark.range(500).select(F.concat(F.lit("n"), "id").alias("node"))).collect()
+    assert sorted(r.number for r in got) == list(range(500)) and len({r.node for r in got}) == 500
 
 
 def test_neighbour_index_is_dense_per_node_with_small_buckets(spark):
