@@ -56,3 +56,18 @@ def test_short_passages_and_items(spark, prose):
             for nth, text in enumerate([ten, six, two], 1) for shift in range(5)]
     docs.append((90, f"{prose(4)} {' '.join(six.split()[:5])} {prose(4)}", "", 0))
     assert found(spark, docs, items) == {(10 * nth + shift, nth): False for nth in (1, 2, 3) for shift in range(5)}
+
+
+def test_short_items_with_other_values(spark, prose):
+    item = "How many days does Anna need for 12 walls"
+    seven = "how long do 30 eggs boil now"
+    same_name = "why did Carl say that Carl slept badly"
+    few = "tell Anna that 12 walls fell"  # four plain words say too little once values change
+    items = [(1, item, 0), (2, seven, 0), (3, same_name, 0), (4, few, 0)]
+    texts = {
+        10: item.replace("Anna", "Mona").replace("12", "345"), 11: item, 12: item.replace("walls", "doors"),
+        13: item.replace("12", "7").rsplit(" ", 1)[0], 20: seven.replace("30", "8"), 21: seven.replace("boil", "cook"),
+        30: same_name.replace("Carl", "Olaf"), 31: same_name.replace("Carl", "Olaf", 1), 40: few, 41: few.replace("12", "9")}
+    docs = [(nth, f"{prose(5)}\n{text}. {prose(9)}", "", 0) for nth, text in texts.items()]
+    assert found(spark, docs, items) == {
+        (10, 1): True, (11, 1): False, (20, 2): True, (30, 3): True, (40, 4): False}
