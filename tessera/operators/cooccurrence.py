@@ -47,7 +47,7 @@ def heavy_users(holdings: DataFrame, max_heavy: int, min_heavy_degree: int) -> l
 
 
 def top_k_cooccurring(holdings: DataFrame, k: int = 10, max_heavy: int = 512,
-                      min_heavy_degree: int = 256, block_rows: int = 4096) -> DataFrame:
+                      min_heavy_degree: int = 256, block_rows: int = 32_768) -> DataFrame:
     """Per item, the k other items held by the most common users.
 
     ``holdings``: (user, item) rows, duplicates allowed. Returns (item, other,
@@ -99,8 +99,11 @@ def _heavy_partners(sigs: DataFrame, dims: int, k: int, block_rows: int) -> Data
     clashes = distinct.groupBy("sid").count().filter("count > 1").limit(1).count()
     if clashes:
         raise RuntimeError("two item signatures share a hash; widen the signature key")
-    vec = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                      lambda i: F.when(F.array_contains("sig", i), 1.0).otherwise(0.0))
+    # a bit for each heavy user: the search makes vectors of them where it needs them
+    eight = F.transform(F.sequence(F.lit(0), F.lit((dims - 1) // 8)), lambda byte: F.aggregate(
+        F.filter("sig", lambda i: F.floor(i / 8) == byte), F.lit(0).cast("long"),
+        lambda total, i: total + F.pow(F.lit(2), 7 - i % 8).cast("long")))
+    vec = F.unhex(F.array_join(F.transform(eight, lambda byte: F.lpad(F.hex(byte), 2, "0")), ""))
     w = Window.partitionBy("sid").orderBy("item")
     reps = keyed.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k + 1)
     best = top_k_exact(

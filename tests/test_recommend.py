@@ -136,3 +136,25 @@ def test_search_within_cells_matches_brute_force(spark, block_rows):
         scored = sorted((-float(np.dot(q, v)), cid) for other, cid, v in held if other == cell and cid != qid)
         want |= {(qid, cid, rank) for rank, (_, cid) in enumerate(scored[:3], 1)}
     assert {(r.qid, r.cid, r["rank"]) for r in got.collect()} == want
+
+
+def test_search_sends_vectors_to_few_blocks(spark):
+    from tessera.operators.neighbours import _in_blocks
+    units = spark.range(60_000).select(F.col("id").alias("qid"), F.array(F.lit(1.0)).alias("unit"))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    assert _in_blocks(units, units.withColumnRenamed("qid", "cid"), 10, 131_072).count() <= 60_000 * (1 + tasks)
+
+
+def test_search_leaves_out_skipped_candidates_and_orders_late_ones(spark):
+    from tessera.operators.neighbours import top_k_exact
+    rng = np.random.default_rng(8)
+    # made up: whole-numbered vectors with many ties, and candidates that get better and better
+    held = [rng.integers(-3, 4, 5) * (1 + i // 300) for i in range(1500)]
+    asked = [(i, rng.integers(-3, 4, 5), rng.choice(1500, 400 * (i % 3), replace=False)) for i in range(30)]
+    got = top_k_exact(
+        spark.createDataFrame([(i, v.astype(float).tolist(), s.tolist() if len(s) else None) for i, v, s in asked],
+                              "qid long, unit array<double>, skip array<long>"),
+        spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(held)], "cid long, unit array<double>"), 20)
+    want = {(q, c, rank) for q, v, s in asked for rank, (_, c) in enumerate(
+        sorted((-int(v @ x), c) for c, x in enumerate(held) if c != q and c not in set(s.tolist()))[:20], 1)}
+    assert {(r.qid, r.cid, r["rank"]) for r in got.collect()} == want
