@@ -124,3 +124,13 @@ def test_neighbour_index_is_dense_per_node_with_small_buckets(spark):
     assert {n: sorted(v) for n, v in by_node.items()} == {
         "hub": list(range(50)), "a": [0, 1], "b": [0]}
     assert len({(r.node, r.next) for r in got}) == len(rows)
+
+
+def test_walks_and_pairs_hold_numbers(spark, monkeypatch):
+    # made-up graph: six offers of two venues
+    rows = [("offer", str(o), "venue_id", "ab"[o % 2]) for o in range(6)]
+    edges = spark.createDataFrame(rows + [(c, d, a, b) for a, b, c, d in rows], "src_type string, src string, dst_type string, dst string")
+    seen, contexts = [], G.walk_contexts
+    monkeypatch.setattr(G, "walk_contexts", lambda walks: seen.append(dict(walks.dtypes)["path"]) or contexts(walks))
+    assert {r.offer_id for r in G.walk_embeddings(edges, dims=2).collect()} == set(range(6))
+    assert seen == ["array<int>"]
