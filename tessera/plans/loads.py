@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_lit, param_id, param_int, param_str, ts_lit, utc_date
-from tessera.sinks.files import current_version, list_folders, new_run_folder, publish, write_partitioned
+from tessera.sinks.files import balanced, current_version, list_folders, new_run_folder, publish, write_partitioned
 from tessera.sources.tables import SCHEMAS, Tables, read_table
 
 # --- native_event_daily_load -------------------------------------------------
@@ -149,7 +149,7 @@ def archive_before(spark: SparkSession, live_root: str, archive: str, cutoff: st
     """
     live = spark.read.parquet(current_version(spark, live_root))
     old = live.filter(F.col("event_date") < date_lit(cutoff))
-    old.write.mode("errorifexists").partitionBy("event_date").parquet(archive)
+    balanced(old, ["event_date"]).write.mode("errorifexists").partitionBy("event_date").parquet(archive)
     source_counts = old.groupBy("event_date").agg(F.count("*").alias("rows"))
     archived_counts = spark.read.parquet(archive).groupBy("event_date").agg(F.count("*").alias("copied"))
     check = source_counts.join(archived_counts, "event_date", "left").select(

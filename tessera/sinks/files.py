@@ -56,6 +56,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` dealt out by its table partitions, large ones to several tasks.
+
+    A task sorts its rows by partition before it writes them. Compressed input may
+    unpack to many times its size, so tasks as cut for reading could need gigabytes.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace_partitions: bool = True) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
@@ -63,7 +72,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace
     replaced (dynamic overwrite), so a rerun of some days leaves every other
     day untouched; otherwise rows are appended.
     """
-    writer = df.write.partitionBy(*partition_by)
+    writer = balanced(df, partition_by).write.partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -88,7 +97,7 @@ def publish(spark: SparkSession, df: DataFrame, table_root: str, fmt: str = "par
 def stage(df: DataFrame, table_root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write a new version of a table where readers don't see it, and return its folder."""
     staging = f"{table_root}/_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format(fmt).partitionBy(*(partition_by or [])).save(staging)
+    balanced(df, partition_by).write.mode("errorifexists").format(fmt).partitionBy(*(partition_by or [])).save(staging)
     return staging
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import loads as L
-from tessera.sinks.files import current_version
+from tessera.sinks.files import current_version, publish
 from tessera.sources.tables import read_table
 from tests.oracle import assert_matches
 
@@ -58,6 +58,13 @@ def test_archive_leaves_no_old_rows(spark, odd, scratch):
     assert L.archive_cutoff("2025-01-01", 180) == "2024-07-01"
 
 
+def test_days_are_dealt_out_before_they_are_written(spark, scratch):
+    # made up: eight tasks that each hold rows of all five days
+    rows = spark.range(400).select("id", F.expr("date_add(DATE '2024-01-01', cast(id % 5 as int))").alias("event_date")).repartition(8)
+    written = spark.read.parquet(publish(spark, rows, f"{scratch}/days", partition_by=["event_date"]))
+    assert written.count() == 400 and len(written.inputFiles()) == 5
+
+
 def test_second_survey_drop_of_a_day_keeps_the_first(spark, odd, scratch):
     answers, users = read_table(spark, odd, "survey_answers"), read_table(spark, odd, "users")
     L.import_survey_drop(answers, users, f"{scratch}/two", "morning")
