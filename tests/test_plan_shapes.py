@@ -1,6 +1,6 @@
 import pytest
 
-from tessera.plans import artist_linkage, collective, event_linkage, recommend
+from tessera.plans import artist_linkage, collective, event_linkage, models, recommend
 from tessera.sources.tables import Tables
 
 
@@ -28,3 +28,7 @@ def test_budget_plan_reduces_before_joining(spark):
     heads = spark.createDataFrame([("S", 1)], "institution_id string, students long")
     plan = _plan(collective.institution_budgets(deposits, bookings, heads))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_displays_are_labelled_once_for_all_stages(spark, sf001):
+    assert "app_events" not in _plan(models.display_scores(Tables(spark, sf001)))
