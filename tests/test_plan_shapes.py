@@ -32,3 +32,12 @@ def test_budget_plan_reduces_before_joining(spark):
 
 def test_displays_are_labelled_once_for_all_stages(spark, sf001):
     assert "app_events" not in _plan(models.display_scores(Tables(spark, sf001)))
+
+
+def test_list_diagnostics_add_vectors_whole(spark):
+    # made up: one user with two offers at right angles, and a taste along the first
+    recs = spark.createDataFrame([(1, 10), (1, 11)], "user_id long, offer_id long")
+    units = spark.createDataFrame([(10, [1.0, 0.0]), (11, [0.0, 1.0])], "offer_id long, unit array<double>")
+    found = recommend.list_diagnostics(recs, units, spark.createDataFrame([(1, [2.0, 0.0])], "user_id long, unit array<double>"))
+    assert tuple(found.first()) == (1, 2, 0.0, 0.5)
+    assert "Generate" not in _plan(found)
