@@ -8,7 +8,11 @@ offer is as of the month's start, so no feature holds what came after a display.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,7 +26,7 @@ from tessera.functions.columns import date_lit, ts_lit, utc_date
 from tessera.plans.events import label_displays, typed_events
 from tessera.plans.marts import AS_OF, recommendable_offers
 from tessera.plans.models import SPLIT_DAY
-from tessera.plans.recommend import interactions, offer_units, round_robin, user_recommendations_from
+from tessera.plans.recommend import interactions, offer_units, recommendation_lists, round_robin
 from tessera.session import materialize
 from tessera.sinks.files import current_version, output_root, publish
 from tessera.sources.tables import Tables
@@ -56,29 +60,62 @@ def with_similarity(pairs: DataFrame, history: DataFrame, units: DataFrame) -> D
         "similarity", dot).drop("taste", "unit")
 
 
+def features() -> dict[str, F.Column]:
+    """The columns of ``FEATURES`` from what is known of a user and an offer: their
+    similarity, the user's bookings (of_user) and those of the offer's subcategory
+    (of_kind), the offer's bookings (of_offer) and min_price. Unknown values count as zero."""
+    def known(column) -> F.Column:
+        return F.coalesce(column, F.lit(0.0))
+
+    return {
+        "similarity": known(F.col("similarity")),
+        "is_new_user": F.col("of_user").isNull().cast("double"),
+        "subcategory_share": known(F.col("of_kind") / F.col("of_user")),
+        "offer_bookings": known(F.log1p("of_offer")),
+        "price": known(F.log1p("min_price")),
+        "has_price": F.col("min_price").isNotNull().cast("double"),
+    }
+
+
+def priced_offers(t: Tables) -> DataFrame:
+    prices = t.stock.groupBy("offer_id").agg(F.min("price").cast("double").alias("min_price"))
+    return t.offers.select("offer_id", "subcategory").join(prices, "offer_id", "left")
+
+
 def with_features(pairs: DataFrame, history: DataFrame, t: Tables) -> DataFrame:
     """``pairs`` (user_id, offer_id, as_of, similarity, ...) with the columns of
-    ``FEATURES`` and the offer's subcategory. Unknown values count as zero."""
-    prices = t.stock.groupBy("offer_id").agg(F.min("price").cast("double").alias("min_price"))
-    offers = t.offers.select("offer_id", "subcategory").join(prices, "offer_id", "left")
+    ``FEATURES`` and the offer's subcategory."""
     of_kind = history.groupBy("user_id", "as_of", "subcategory").agg(F.count("*").alias("of_kind"))
     of_user = history.groupBy("user_id", "as_of").agg(F.count("*").alias("of_user"))
     of_offer = history.groupBy("offer_id", "as_of").agg(F.count("*").alias("of_offer"))
+    return (
+        pairs.join(priced_offers(t), "offer_id", "left").join(of_offer, ["offer_id", "as_of"], "left")
+        .join(of_user, ["user_id", "as_of"], "left").join(of_kind, ["user_id", "as_of", "subcategory"], "left")
+        .withColumns(features()).drop("of_kind", "of_user", "of_offer", "min_price"))
 
-    def known(column) -> F.Column:
-        return F.coalesce(column, F.lit(0.0))
 
+def retrieved_with_features(t: Tables, history: DataFrame, k: int = RETRIEVED) -> DataFrame:
+    """The ``k`` offers retrieved for every user (user_id, offer_id, subcategory,
+    retrieval_rank) with the columns of ``FEATURES``, from ``history`` (user_id,
+    offer_id, subcategory) as known now.
+
+    What is known of users and offers goes through the search with their vectors, as
+    joining it to the lists would send k rows per user around for every join.
+    """
+    of_offer = history.groupBy("offer_id").agg(F.count("*").alias("of_offer"))
+    offers = priced_offers(t).join(of_offer, "offer_id", "left").groupBy("offer_id").agg(
+        F.collect_list(F.struct("subcategory", "min_price", "of_offer")).alias("cnote"))
+    kinds = history.groupBy("user_id", "subcategory").agg(F.count("*").alias("n"))
+    users = kinds.groupBy("user_id").agg(F.struct(F.sum("n").alias("of_user"), F.map_from_entries(F.collect_list(
+        F.when(F.col("subcategory").isNotNull(), F.struct("subcategory", "n")))).alias("kinds")).alias("qnote"))
+    # the retrieval score is the similarity to all offers that the user booked
     return (
-        pairs.join(offers, "offer_id", "left").join(of_offer, ["offer_id", "as_of"], "left")
-        .join(of_user, ["user_id", "as_of"], "left").join(of_kind, ["user_id", "as_of", "subcategory"], "left")
-        .withColumns({
-            "similarity": known(F.col("similarity")),
-            "is_new_user": F.col("of_user").isNull().cast("double"),
-            "subcategory_share": known(F.col("of_kind") / F.col("of_user")),
-            "offer_bookings": known(F.log1p("of_offer")),
-            "price": known(F.log1p("min_price")),
-            "has_price": F.col("min_price").isNotNull().cast("double"),
-        }).drop("of_kind", "of_user", "of_offer", "min_price"))
+        recommendation_lists(t, k, recommendable_offers(t), offers, users)
+        .select("user_id", "qnote", F.posexplode("found").alias("place", "pair"))
+        .select("user_id", "qnote", (F.col("place") + 1).alias("retrieval_rank"), F.col("pair.cid").alias("offer_id"),
+                F.col("pair.score").alias("similarity"), F.inline("pair.cnote"))
+        .withColumns({"of_user": F.col("qnote.of_user"), "of_kind": F.try_element_at("qnote.kinds", "subcategory")})
+        .withColumns(features()).select("user_id", "offer_id", "subcategory", "retrieval_rank", *FEATURES))
 
 
 def display_outcomes(t: Tables) -> DataFrame:
@@ -97,6 +134,16 @@ def interest_model(displays: DataFrame) -> PipelineModel:
     ]).fit(displays)
 
 
+def interest(model: PipelineModel) -> F.Column:
+    """The model's chance as a column of ``FEATURES``. Unlike ``transform`` it makes no
+    vectors, which would take most of the time on long lists."""
+    fitted = model.stages[-1]
+    margin = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray().tolist()):
+        margin = margin + F.col(name) * F.lit(weight)
+    return 1 / (1 + F.exp(-margin))
+
+
 def order_quality(scored: DataFrame) -> DataFrame:
     """One row on scored displays: their number, those with an outcome, and the
     chance that one with an outcome scores above one without (null if either
@@ -108,11 +155,31 @@ def order_quality(scored: DataFrame) -> DataFrame:
     return scored.sparkSession.createDataFrame([(*counts, area)], "displays long, outcomes long, area_under_roc double")
 
 
+def foremost(shown: int):
+    """Task that leaves out rows which are past the first ``shown`` of a user's list
+    among the rows at hand already. More rows only push a row back, so the list's first
+    ones always stay, however its rows are dealt."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            user = pd.factorize(batch["user_id"].to_pandas())[0]
+            kind = pd.factorize(batch["subcategory"].to_pandas())[0]
+            order = np.lexsort((batch["retrieval_rank"].to_numpy(), -batch["score"].to_numpy(), user))
+            rows = pd.DataFrame({"user": user[order], "kind": kind[order], "rank": np.arange(len(order))})
+            group = rows.groupby(["user", "kind"], sort=False)["rank"]
+            place = np.lexsort((group.transform("min"), group.cumcount(), rows["user"]))
+            new_rank = rows["user"].iloc[place].groupby(rows["user"].iloc[place], sort=False).cumcount().to_numpy()
+            yield batch.take(pa.array(np.sort(order[place[new_rank < shown]])))
+
+    return choose
+
+
 def spread(scored: DataFrame, shown: int = SHOWN) -> DataFrame:
     """The first ``shown`` offers of each user's list (user_id, offer_id, subcategory,
     retrieval_rank, score) once subcategories alternate in it."""
+    scored = scored.select("user_id", "offer_id", "subcategory", "retrieval_rank", "score")
+    first = scored.mapInArrow(foremost(shown), scored.schema)
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "retrieval_rank")
-    ordered = round_robin(scored.withColumn("rank", F.row_number().over(best)), "subcategory")
+    ordered = round_robin(first.withColumn("rank", F.row_number().over(best)), "subcategory")
     return ordered.filter(F.col("new_rank") <= shown).select(
         "user_id", F.col("new_rank").alias("rank"), "offer_id", "subcategory", "retrieval_rank", "score")
 
@@ -136,9 +203,7 @@ def home_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     log.info("order of displays since %s: %s", SPLIT_DAY, quality.first())
     publish(spark, quality, f"{root}/home_recommendations_quality")
 
-    # the retrieval score is the similarity to all offers that the user booked
-    retrieved = user_recommendations_from(t, RETRIEVED, recommendable_offers(t)).select(
-        "user_id", "offer_id", F.col("rank").alias("retrieval_rank"), F.col("score").alias("similarity"), now.alias("as_of"))
-    scored = model.transform(with_features(retrieved, history, t)).withColumn("score", vector_to_array("probability")[1])
+    retrieved = retrieved_with_features(t, history.filter(F.col("as_of") == now))
+    scored = retrieved.withColumn("score", interest(model))
     publish(spark, spread(scored), f"{root}/home_recommendations")
     return spark.read.parquet(current_version(spark, f"{root}/home_recommendations"))

@@ -158,3 +158,15 @@ def test_search_leaves_out_skipped_candidates_and_orders_late_ones(spark):
     want = {(q, c, rank) for q, v, s in asked for rank, (_, c) in enumerate(
         sorted((-int(v @ x), c) for c, x in enumerate(held) if c != q and c not in set(s.tolist()))[:20], 1)}
     assert {(r.qid, r.cid, r["rank"]) for r in got.collect()} == want
+
+
+def test_lists_found_in_one_task_are_not_sent_again(spark):
+    from tessera.operators.neighbours import top_k_exact
+    # made up: enough queries for a block in every task, two of them with the same id
+    units = spark.range(60_000).select((F.col("id") % 59_999).alias("qid"), F.array(F.cos("id"), F.sin("id")).alias("unit"))
+    found = top_k_exact(units, units.filter("qid < 40").withColumnRenamed("qid", "cid"), 3)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    got = found.filter("qid = 0").orderBy("rank").collect()
+    angles = [(0, 0.0), (0, 59_999.0)]
+    want = sorted((-np.cos(a - b), c) for _, a in angles for c, b in [*((i, float(i)) for i in range(40)), (0, 59_999.0)] if c != 0)[:3]
+    assert [(r.cid, r["rank"]) for r in got] == [(c, i) for i, (_, c) in enumerate(want, 1)]
