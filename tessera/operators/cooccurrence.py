@@ -1,20 +1,21 @@
 """Exact top-k co-occurrence: for each item, the other items shared by the most users.
 
-The textbook plan self-joins the (user, item) table on the user and counts the
-pairs, which costs the sum of squared user degrees: one account holding a
-third of all rows would emit a third of the table squared, all in one task.
-This operator splits users by degree instead.
-
-* Light users (every user outside the heavy set) are self-joined as usual.
-  Their degree is at most the threshold, so the pairs they emit are bounded
-  by threshold × rows and spread over many tasks.
-* Heavy users (the ``max_heavy`` highest degrees above ``min_heavy_degree``)
-  are few. Each item gets a signature: the sorted indices of the heavy users
-  who hold it, so the heavy part of a pair's count is the overlap of two
-  signatures, a dot product of 0/1 vectors of ``max_heavy`` dimensions.
-
-For item ``a`` let ``L(a)`` be its light partners and ``T(a)`` its k best
-partners by heavy overlap alone (ties by lower id). Every partner outside
+The textbook plan self-joins the (user, item) table on the user and shuffles a
+row for every pair, which is the sum of squared user degrees. This operator
+sends baskets instead of pairs.
+
+* Items are dealt into blocks. A user's items go, as a list, to each block in
+  which the user has an item, so a basket is sent once per block at most. The
+  block's task counts the partners of its items and passes on the k best.
+  Where all holdings are too many for one task, partners are dealt into blocks
+  as well, and the lists of several tasks are merged.
+* A user with very many items would still make too many pairs to count. Such
+  heavy users (the ``max_heavy`` highest degrees above ``min_heavy_degree``)
+  are few. An item's signature is the set of heavy users who hold it, so the
+  heavy part of a pair's count is the overlap of two signatures.
+
+For item ``a`` let ``L(a)`` be its partners among light users and ``T(a)`` its k
+best partners by heavy overlap alone (ties by lower id). Every partner outside
 ``L(a)`` scores its heavy overlap only, and each member of ``T(a)`` scores
 at least as much as any item it displaces, so the exact top k of ``a`` lies
 in ``L(a) ∪ T(a)``. ``T(a)`` is found by the blocked top-k search over
@@ -26,12 +27,21 @@ handful of signatures instead of a quadratic pair list.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.neighbours import top_k_exact
 from tessera.session import materialize
 
+#: Pairs that a task counts at once, and items whose partners it ranks at once.
+STEP_PAIRS = 1 << 21
+STEP_ITEMS = 1 << 16
+
 
 def heavy_users(holdings: DataFrame, max_heavy: int, min_heavy_degree: int) -> list:
     """The ``max_heavy`` users holding the most items, above ``min_heavy_degree``.
@@ -46,54 +56,136 @@ def heavy_users(holdings: DataFrame, max_heavy: int, min_heavy_degree: int) -> l
     return [r.user for r in top.collect()]
 
 
-def top_k_cooccurring(holdings: DataFrame, k: int = 10, max_heavy: int = 512,
-                      min_heavy_degree: int = 256, block_rows: int = 32_768) -> DataFrame:
+def top_k_cooccurring(holdings: DataFrame, k: int = 10, max_heavy: int = 512, min_heavy_degree: int = 65_536,
+                      block_rows: int = 32_768, most_held: int = 1 << 23) -> DataFrame:
     """Per item, the k other items held by the most common users.
 
     ``holdings``: (user, item) rows, duplicates allowed. Returns (item, other,
-    users, rank) with rank 1..k ordered by users descending, then other. The
-    distinct holdings are read four times, so they are computed once (see
-    ``tessera.session.materialize``).
+    users, rank) with rank 1..k ordered by users descending, then other. A task
+    holds about ``most_held`` holdings at most. The distinct holdings are read
+    several times, so they are computed once (see ``tessera.session.materialize``).
     """
     spark = holdings.sparkSession
-    pairs_in = materialize(holdings.select("user", "item").distinct())
-    heavy = heavy_users(pairs_in, max_heavy, min_heavy_degree)
+    held = materialize(holdings.select("user", "item").dropna().distinct())
+    heavy = heavy_users(held, max_heavy, min_heavy_degree)
     index = spark.createDataFrame([(u, i) for i, u in enumerate(heavy)], "user bigint, hidx int")
-    tagged = pairs_in.join(F.broadcast(index), "user", "left")
+    tagged = held.join(F.broadcast(index), "user", "left")
 
-    light = tagged.filter(F.col("hidx").isNull()).select("user", "item")
-    sigs = (
-        tagged.filter(F.col("hidx").isNotNull()).groupBy("item")
-        .agg(F.array_sort(F.collect_list("hidx")).alias("sig"))
-    )
-    other_sigs = sigs.select(F.col("item").alias("other"), F.col("sig").alias("osig"))
-    # light partners: counts are symmetric, so each unordered pair is counted
-    # once and then mirrored; each pair gets its heavy overlap from the signatures
-    halves = (
-        light.alias("a").join(light.alias("b"), "user")
-        .filter(F.col("a.item") < F.col("b.item"))
-        .groupBy(F.col("a.item").alias("item"), F.col("b.item").alias("other"))
-        .agg(F.count("*").alias("light"))
-    )
-    mirrored = halves.unionByName(halves.select(
-        F.col("other").alias("item"), F.col("item").alias("other"), "light"))
-    scored = (
-        mirrored.join(sigs, "item", "left").join(other_sigs, "other", "left")
-        .select("item", "other", "light",
-                F.coalesce(F.size(F.array_intersect("sig", "osig")), F.lit(0)).alias("overlap"))
-    )
+    partner_blocks = max(1, math.ceil(held.count() / most_held))
+    item_blocks = max(partner_blocks, math.ceil(2 * spark.sparkContext.defaultParallelism / partner_blocks))
+    found = _baskets(tagged, item_blocks, partner_blocks).mapInArrow(
+        _count_partners(k, len(heavy)), "item long, other long, users long, rank int")
     if heavy:
-        # best partners by heavy overlap alone; a pair found both ways keeps its light count
-        scored = scored.unionByName(_heavy_partners(sigs, len(heavy), k, block_rows))
-        scored = scored.groupBy("item", "other").agg(
-            F.sum("light").alias("light"), F.max("overlap").alias("overlap"))
-    ranked = scored.select("item", "other", (F.col("light") + F.col("overlap")).alias("users"))
+        sigs = (
+            tagged.filter(F.col("hidx").isNotNull()).groupBy("item")
+            .agg(F.array_sort(F.collect_list("hidx")).alias("sig"))
+        )
+        # a pair found both ways has its whole count from the baskets, which is never less
+        found = found.select("item", "other", "users").unionByName(
+            _heavy_partners(sigs, len(heavy), k, block_rows)).repartition("item").groupBy("item", "other").agg(
+            F.max("users").alias("users"))
+    elif partner_blocks == 1:
+        return found
     w = Window.partitionBy("item").orderBy(F.col("users").desc(), F.col("other"))
-    return ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def _baskets(tagged: DataFrame, item_blocks: int, partner_blocks: int) -> DataFrame:
+    """(hidx, own, partners): each user's items of an item block beside those of a
+    partner block, in the partition of that pair of blocks."""
+    def lists(blocks: int, block: str, name: str) -> DataFrame:
+        return dealt.groupBy("user", "hidx", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int").alias(block)).agg(
+            F.collect_list("item").alias(name))
+
+    dealt = tagged.repartition("user")
+    both = lists(item_blocks, "i", "own").join(lists(partner_blocks, "p", "partners").drop("hidx"), "user")
+    alone = (F.size("own") == 1) & (F.size("partners") == 1) & (F.col("own")[0] == F.col("partners")[0])
+    return both.filter(~alone).select(
+        "hidx", "own", "partners", (F.col("i") * F.lit(partner_blocks) + F.col("p")).alias("part")).repartitionById(
+        item_blocks * partner_blocks, "part")
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _count_partners(k: int, heavy: int):
+    """Task that counts the partners of its own items and returns the k best of each."""
+    def signatures(codes: np.ndarray, items: int, lengths: np.ndarray, hidx: np.ndarray) -> np.ndarray:
+        """A bit of each item's row for every heavy user who holds it."""
+        bits, users = np.zeros((items, -(-heavy // 64)), "uint64"), np.repeat(hidx, lengths)
+        at = np.flatnonzero(users >= 0)
+        np.bitwise_or.at(bits, (codes[at], users[at] // 64), np.uint64(1) << (users[at] % 64).astype("uint64"))
+        return bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if len(batch)]
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        del batches
+        own, partners = rows["own"].chunk(0), rows["partners"].chunk(0)
+        hidx = rows["hidx"].chunk(0).fill_null(-1).to_numpy(zero_copy_only=False)
+        sizes, lengths = own.value_lengths().to_numpy().astype("int64"), partners.value_lengths().to_numpy().astype("int64")
+        items, item = np.unique(own.flatten().to_numpy(), return_inverse=True)
+        others, other = np.unique(partners.flatten().to_numpy(), return_inverse=True)
+        other = other.astype("int32")
+        if heavy:
+            item_bits, other_bits = signatures(item, len(items), sizes, hidx), signatures(other, len(others), lengths, hidx)
+        itself = np.minimum(np.searchsorted(others, items), len(others) - 1)
+        itself[others[itself] != items] = -1
+
+        # the baskets of each item, one item after another; those of heavy users are in the signatures
+        basket = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(item, kind="stable")
+        order = order[hidx[basket[order]] < 0]
+        item, basket, starts = item[order], basket[order], np.cumsum(lengths) - lengths
+        first = np.searchsorted(item, np.arange(len(items) + 1))
+        pairs = np.concatenate([[0], np.cumsum(lengths[basket])])[first]
+
+        a = 0
+        while a < len(items):
+            b = min(max(a + 1, np.searchsorted(pairs, pairs[a] + STEP_PAIRS, "right") - 1), a + STEP_ITEMS, len(items))
+            if b == a + 1:  # maybe more pairs than fit at once
+                users = np.zeros(len(others), "int64")
+                step = max(1, int(STEP_PAIRS * (first[b] - first[a]) // max(1, pairs[b] - pairs[a])))
+                for i in range(first[a], first[b], step):
+                    met = basket[i:min(i + step, first[b])]
+                    users += np.bincount(other[_spans(starts[met], lengths[met])], minlength=len(others))
+                partner = np.flatnonzero(users)
+                place, users = np.zeros(len(partner), "int64"), users[partner]
+            else:
+                met = basket[first[a]:first[b]]
+                key = np.repeat(item[first[a]:first[b]] - a, lengths[met]) * len(others) + other[_spans(starts[met], lengths[met])]
+                key.sort()
+                ends = np.flatnonzero(np.concatenate([key[1:] != key[:-1], [True]])) if len(key) else np.zeros(0, "int64")
+                users = np.diff(ends, prepend=-1)
+                place, partner = np.divmod(key[ends], len(others))
+            good = partner != itself[a + place]
+            place, partner, users = place[good], partner[good], users[good]
+            if len(place):
+                if heavy:
+                    users = users + np.bitwise_count(item_bits[a + place] & other_bits[partner]).sum(axis=1, dtype="int64")
+                # most users first, then the lower id, in one number
+                most = users.max() + 1
+                key = (place * most + most - 1 - users) * len(others) + partner
+                key.sort()
+                begins = np.searchsorted(place, np.arange(b - a + 1))
+                kept = np.minimum(np.diff(begins), k)
+                rank = _spans(np.zeros(b - a, "int64"), kept)
+                best, partner = np.divmod(key[_spans(begins[:-1], kept)], len(others))
+                place, fewer = np.divmod(best, most)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(items[a + place]), pa.array(others[partner]), pa.array(most - 1 - fewer),
+                     pa.array((rank + 1).astype("int32"))], ["item", "other", "users", "rank"])
+            a = b
+
+    return count
 
 
 def _heavy_partners(sigs: DataFrame, dims: int, k: int, block_rows: int) -> DataFrame:
-    """(item, other, light=0, overlap) for the k best partners of each item by heavy overlap alone."""
+    """(item, other, users) for the k best partners of each item by heavy overlap alone."""
     keyed = sigs.withColumn("sid", F.xxhash64("sig"))
     distinct = keyed.select("sid", "sig").distinct()
     clashes = distinct.groupBy("sid").count().filter("count > 1").limit(1).count()
@@ -114,7 +206,7 @@ def _heavy_partners(sigs: DataFrame, dims: int, k: int, block_rows: int) -> Data
     return (
         keyed.select("item", "sid")
         .join(best.select(F.col("qid").alias("sid"), F.col("cid").alias("other"),
-                          F.col("score").cast("long").alias("overlap")), "sid")
+                          F.col("score").cast("long").alias("users")), "sid")
         .filter(F.col("item") != F.col("other"))
-        .select("item", "other", F.lit(0).cast("long").alias("light"), "overlap")
+        .select("item", "other", "users")
     )

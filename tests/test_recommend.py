@@ -1,4 +1,7 @@
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +125,33 @@ def test_cooccurrence_bruteforce_with_hot_user(spark):
         assert got == want, (max_heavy, min_degree)
 
 
+@pytest.mark.parametrize("most_held,step,max_heavy", [(1 << 23, 1 << 21, 0), (60, 50, 0), (60, 50, 2)])
+def test_cooccurrence_sends_baskets_not_pairs(spark, monkeypatch, most_held, step, max_heavy):
+    import collections
+    from tessera.operators import cooccurrence
+    monkeypatch.setattr(cooccurrence, "STEP_PAIRS", step)
+    # made-up holdings: a few users with many items, an item that everyone holds, rows without user or item
+    rng = np.random.default_rng(11)
+    held = {u: {500, *rng.integers(0, 80, 40 if u < 3 else 4).tolist()} for u in range(40)}
+    rows = [(u, i) for u, items in held.items() for i in items] + [(None, 1), (None, 2), (1, None), (1, 500)]
+    got = cooccurrence.top_k_cooccurring(spark.createDataFrame(rows, "user bigint, item bigint"), 4, max_heavy=max_heavy,
+                                         min_heavy_degree=10, most_held=most_held)
+    users = collections.Counter((a, b) for items in held.values() for a in items for b in items if a != b)
+    want = set()
+    for a in {a for a, _ in users}:
+        best = sorted((-n, b) for (x, b), n in users.items() if x == a)[:4]
+        want |= {(a, b, -n, rank) for rank, (n, b) in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == want
+    # no shuffle deals out rows by pairs of items
+    assert not re.search(r"hashpartitioning\(item#\w+, (item|other)#", got._jdf.queryExecution().executedPlan().toString())
+
+    # the same task in steps of few pairs, over all baskets at once
+    lists = [sorted(items) for items in held.values()]
+    batch = pa.RecordBatch.from_arrays([pa.array([None] * len(lists), "int32"), pa.array(lists), pa.array(lists)], ["hidx", "own", "partners"])
+    found = pa.Table.from_batches(cooccurrence._count_partners(4, 0)(iter([batch])))
+    assert set(zip(*(found[name].to_pylist() for name in ("item", "other", "users", "rank")))) == want
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_search_within_cells_matches_brute_force(spark, block_rows):
     from tessera.operators.neighbours import top_k_within
