@@ -152,6 +152,25 @@ def test_cooccurrence_sends_baskets_not_pairs(spark, monkeypatch, most_held, ste
     assert set(zip(*(found[name].to_pylist() for name in ("item", "other", "users", "rank")))) == want
 
 
+def test_ranking_quality_reads_lists_once(spark):
+    # made-up lists: user 1 hits at ranks 1 and 3, user 2 misses, user 3 has no list and user 4 no held-out pair
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    recs = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (1, 3, 12), (2, 1, 10), (4, 1, 13)], "user_id long, rank int, offer_id long")
+    truth = spark.createDataFrame([(1, 10), (1, 12), (2, 12), (3, 10)], "user_id long, offer_id long")
+    offers = spark.createDataFrame([(i,) for i in range(10, 18)], "offer_id long")
+    found = R.ranking_quality(recs.mapInArrow(noted, recs.schema), truth, offers, ks=(2, 3)).collect()
+    ideal = 1 + 1 / np.log2(3)
+    want = [(2, 1 / 2 / 3, 1 / 2 / 3, 1 / ideal / 3, 3 / 8), (3, 2 / 3 / 3, 1 / 3, (1 + 1 / 2) / ideal / 3, 4 / 8)]
+    assert np.allclose(sorted(map(tuple, found)), want)
+    assert read.value == 5
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_search_within_cells_matches_brute_force(spark, block_rows):
     from tessera.operators.neighbours import top_k_within
