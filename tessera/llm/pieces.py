@@ -81,20 +81,22 @@ class PieceTransducer:
     def shortest_path(self, word: str) -> list[int]:
         """Ids of the cheapest way to spell ``word``; the earliest cut wins ties."""
         n = len(word)
-        cost, back, arcs = [0.0] + [math.inf] * n, [(0, -1)] * (n + 1), self.arcs
+        cost, starts, used = [0.0] + [math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
+        arc_of, fallback = self.arcs.get, self.fallback
         for start in range(n):
             here = cost[start]
             for end in range(start + 1, n + 1):
-                arc = arcs.get(word[start:end])
+                arc = arc_of(word[start:end])
                 if arc is None:
                     break
-                if here + arc[0] < cost[end]:
-                    cost[end], back[end] = here + arc[0], (start, arc[1])
-            if here + self.fallback < cost[start + 1]:
-                cost[start + 1], back[start + 1] = here + self.fallback, (start, -1)
+                total = here + arc[0]
+                if total < cost[end]:
+                    cost[end], starts[end], used[end] = total, start, arc[1]
+            if here + fallback < cost[start + 1]:
+                cost[start + 1], starts[start + 1], used[start + 1] = here + fallback, start, -1
         path, at = [], n
         while at:
-            start, piece = back[at]
+            start, piece = starts[at], used[at]
             if piece >= 0:
                 path.append(piece)
             elif self.bytes:
@@ -106,7 +108,11 @@ class PieceTransducer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
-        words = [self.parts.findall(self.normalize(t or "")) for t in texts]
+        return self.encode_normalized([self.normalize(t or "") for t in texts])
+
+    def encode_normalized(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of texts that went through ``normalize``."""
+        words = [self.parts.findall(t) for t in texts]
         self.memo.meet(words)
         return [np.frombuffer(b"".join(map(self.memo.__getitem__, own)), np.int32) for own in words]
 
@@ -135,11 +141,11 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         coder = piece_transducer(model_file)
         for frame in frames:
             for part in slices(frame, "text"):
-                own = part["text"].tolist()
-                ids = coder.encode(own)
+                own = [coder.normalize(t or "") for t in part["text"]]
+                ids = coder.encode_normalized(own)
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "pieces": ids, "n_pieces": [len(i) for i in ids],
-                    "restored": [coder.decode(i.tolist()) == coder.normalize(t or "").removeprefix(coder.prefix).replace(SPACE, " ")
+                    "restored": [coder.decode(i.tolist()) == t.removeprefix(coder.prefix).replace(SPACE, " ")
                                  for i, t in zip(ids, own)]})
 
     id_type = texts.schema["id"].dataType.simpleString()
